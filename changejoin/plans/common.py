@@ -75,6 +75,6 @@ ver AS (SELECT p.rec_id, c.value AS vvalue, c.seq AS vseq FROM jp p JOIN dck c
           ON c.key = p.key AND c.seq <= p.seq
         QUALIFY row_number() OVER (PARTITION BY p.rec_id
                 ORDER BY c.seq DESC, c.log_partition DESC, c.log_offset DESC) = 1),
-asof AS (SELECT jp.*, ver.rec_id IS NOT NULL AS vexists, ver.vvalue, ver.vseq
+asofv AS (SELECT jp.*, ver.rec_id IS NOT NULL AS vexists, ver.vvalue, ver.vseq
          FROM jp LEFT JOIN ver USING (rec_id))
 """
