@@ -141,3 +141,27 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
     return out.select(*cols, "position",
                       F.when(F.col("prev").isNotNull(), strip("prev")).alias("prev"),
                       F.when(F.col("next").isNotNull(), strip("next")).alias("next"))
+
+
+def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name: str,
+              width: int | None = None,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add `name`: the largest `value` among earlier rows of the same key.
+
+    Earlier means a smaller `order` (BIGINT, unique within a key). NULL for
+    a key's first row. The running maximum is taken per (key, bucket), with
+    the maximum of all earlier buckets carried in from a per-bucket summary.
+    """
+    cols = df.columns
+    rows = df.select(*cols, key.alias("_k"), order.cast("bigint").alias("_t"), value.alias("_v"))
+    if width is None:
+        width = bucket_width(rows, "_t", rows_per_bucket)
+    rows = with_bucket(rows, width)
+    summary = rows.groupBy("_k", "_b").agg(F.max("_v").alias("_bmax"))
+    per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_k", "_b", F.max("_bmax").over(per_key).alias("_carry"))
+    in_bucket = (Window.partitionBy("_k", "_b").orderBy("_t")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.join(carry, ["_k", "_b"], "left")
+            .withColumn(name, F.greatest(F.max("_v").over(in_bucket), F.col("_carry")))
+            .select(*cols, name))
