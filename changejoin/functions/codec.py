@@ -33,7 +33,7 @@ def encode_utf8(s) -> Column:
 
 def first_header(headers, name: str) -> Column:
     """Value of the first header called `name`, or NULL."""
-    return F.element_at(F.filter(_col(headers), lambda h: h["key"] == F.lit(name)), 1)["value"]
+    return F.try_element_at(F.filter(_col(headers), lambda h: h["key"] == F.lit(name)), F.lit(1))["value"]
 
 
 def be_bytes_to_long(b) -> Column:

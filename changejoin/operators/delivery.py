@@ -16,18 +16,19 @@ from changejoin.functions.keys import lookup_key
 LOG_ORDER = ("seq", "log_partition", "log_offset")
 
 
-def first_delivery(df: DataFrame, id_col: str = "rec_id",
+def first_delivery(df: DataFrame, id_col: str | list[str] = "rec_id",
                    order: tuple[str, ...] = LOG_ORDER) -> DataFrame:
     """Keep, per record id, the copy that comes first in `order`.
 
     A hash-partitioned aggregate with a map-side partial step, so the copies
     of a record that is repeated many times are combined before the shuffle
-    and never gather in one task.
+    and never gather in one task. `id_col` may name several columns.
     """
-    rest = [c for c in df.columns if c != id_col and c not in order]
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    rest = [c for c in df.columns if c not in ids and c not in order]
     first = F.min(F.struct(*order, *rest)).alias("_first")
-    return (df.groupBy(id_col).agg(first)
-            .select(*[F.col(id_col) if c == id_col else F.col(f"_first.{c}").alias(c)
+    return (df.groupBy(*ids).agg(first)
+            .select(*[F.col(c) if c in ids else F.col(f"_first.{c}").alias(c)
                       for c in df.columns]))
 
 

@@ -43,3 +43,33 @@ def write_version(spark: SparkSession, df: DataFrame, base: str, version: int) -
     not allow.
     """
     return write_and_read(spark, df, version_path(base, version))
+
+
+def publish(df: DataFrame, path: str, topic_col: str = "topic", key_col: str = "key",
+            order_col: str = "seq", fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write keyed records to their topics, keeping each key's records in order.
+
+    Files: one folder per topic; records are range-partitioned on
+    (topic, key, order), so a key's records are sorted within a file and
+    files follow one another in key order. A hot key simply spans several
+    consecutive files instead of one huge one. The write is committed whole,
+    so a retried job leaves no second copy.
+
+    Kafka (`fmt="kafka"`, needs the Spark Kafka connector): the broker keeps
+    per-key order by partitioning on the key; the producer is asked for
+    acknowledgement by all replicas and idempotent delivery, so its own
+    retries add no copy, and `path` names the servers.
+    """
+    if fmt == "kafka":
+        (df.selectExpr(f"{topic_col} AS topic", f"{key_col} AS key", "value",
+                       *(["headers"] if "headers" in df.columns else []))
+         .write.format("kafka")
+         .option("kafka.bootstrap.servers", path)
+         .option("kafka.acks", "all")
+         .option("kafka.enable.idempotence", "true")
+         .options(**(options or {}))
+         .save())
+        return
+    (df.repartitionByRange(topic_col, key_col, order_col)
+     .sortWithinPartitions(topic_col, key_col, order_col)
+     .write.mode("overwrite").partitionBy(topic_col).parquet(path))
