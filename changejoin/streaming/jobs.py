@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
+from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.operators.landing import land_records
 from changejoin.plans.enrich_jobs import render_outputs
@@ -241,3 +242,20 @@ def enrich_live(changes: DataFrame, purchases: DataFrame, state_dir: str, out_di
             fresh.unpersist()
 
     return run_foreach_batch(updates, step, checkpoint, output_mode="update", **kw)
+
+
+def enrichment_run(purchases: DataFrame, changes: DataFrame, work_dir: str, run: int, **kw):
+    """One run of the restartable enrichment job.
+
+    At start the table is rebuilt from the whole changelog visible now
+    (delivered changes, last per key, deletes removed) and stored for this
+    run; then the purchase stream is consumed from where the checkpoint in
+    `work_dir` left off, and every purchase delivered in this run is
+    left-enriched once and labelled with `run`.
+    """
+    spark = purchases.sparkSession
+    table_path = f"{work_dir}/tables/run={run}"
+    write_table(cl.live_table(first_delivery(changes).where(F.col("key").isNotNull())), table_path)
+    table = spark.read.parquet(table_path)
+    return enrich_current(purchases, lambda: table, f"{work_dir}/out", f"{work_dir}/checkpoint",
+                          run=run, **kw)
