@@ -47,6 +47,7 @@ def enrich_asof(events: DataFrame, changes: DataFrame, lookup: str = "key", how:
     `version_deleted` for reports that explain misses.
     """
     kind = "timestamp" if dict(changes.dtypes).get(time) == "timestamp" else "long"
+    kw.setdefault("keyed", how == "inner")
     out = asof_version(
         events, changes, event_key=F.col(lookup), change_key=F.col("key"),
         event_time=F.col(time), change_time=F.col(time),

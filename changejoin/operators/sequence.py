@@ -32,7 +32,9 @@ def bucket_width(df: DataFrame, t: str = "_t",
 
     One small aggregate job: the number of buckets is the row count divided by
     `rows_per_bucket`, so even a key holding every row is split into pieces of
-    about that size.
+    about that size. Pass a DataFrame that is cheap to scan (a one-column
+    read of the stored tables) rather than the result of a shuffle; the width
+    only sizes the pieces and never changes a result.
     """
     r = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi"), F.count(t).alias("n")).first()
     if not r or not r["n"]:
@@ -50,7 +52,8 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
                  change_key: Column, event_time: Column, change_time: Column,
                  tiebreak: list[Column], payload: dict[str, Column],
                  time_kind: str = "long", width: int | None = None,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 keyed: bool = False) -> DataFrame:
     """Attach to each event the last change of its key at or before its time.
 
     Changes are ordered by (time, *tiebreak); a change at the same time as an
@@ -58,6 +61,8 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
     a struct of `payload` (with `_t`), NULL when the key had no change yet.
     A tombstone is a version too: its payload fields are NULL but the struct
     is not, so a delete is never skipped in favour of an older profile.
+    Events with a NULL lookup key get no version; `keyed=True` says there are
+    none, which spares a second pass over the events.
     """
     ev_cols = events.columns
     ev = events.select(event_key.alias("_k"), as_long(event_time, time_kind).alias("_t"),
@@ -95,7 +100,8 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
                                                 F.col("_carry")))
               .where(F.col("_side") == 1))
     matched = filled.select(*[F.col(f"_ev.{c}").alias(c) for c in ev_cols], "version")
-    # Events whose lookup key is NULL have no version but are still events.
+    if keyed:
+        return matched
     unkeyed = (events.where(event_key.isNull())
                .select(*ev_cols, F.lit(None).cast(ver_type).alias("version")))
     return matched.unionByName(unkeyed)

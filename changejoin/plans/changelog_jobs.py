@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from changejoin.config import new_run_dir
 from changejoin.functions.keys import is_padded
 from changejoin.operators import changelog as cl
-from changejoin.plans.common import DELIVERED_SQL, delivered_changes, seq_point, seq_point_sql
+from changejoin.plans.common import (DELIVERED_SQL, delivered_changes, order_width, seq_point,
+                                     seq_point_sql)
 from changejoin.sources import logs
 from changejoin.sources.sinks import write_and_read, write_version
 
@@ -63,7 +64,8 @@ FROM profile_changes WHERE key IS NOT NULL
 
 def profile_version_history(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Each delivered change as a numbered version with the seq it ends at."""
-    return cl.version_history(delivered_changes(spark, data_dir), **kw)
+    return cl.version_history(delivered_changes(spark, data_dir),
+                              **order_width(spark, data_dir, (logs.CHANGES,), **kw))
 
 
 PROFILE_VERSION_HISTORY_SQL = "WITH " + DELIVERED_SQL + """
@@ -196,7 +198,8 @@ WHERE a.key IS NULL OR b.key IS NULL OR a.profile <> b.profile
 
 def tombstone_audit(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Per deleted key: creations, deletes, restores and final state."""
-    return cl.tombstone_audit(delivered_changes(spark, data_dir), **kw)
+    return cl.tombstone_audit(delivered_changes(spark, data_dir),
+                              **order_width(spark, data_dir, (logs.CHANGES,), **kw))
 
 
 TOMBSTONE_AUDIT_SQL = "WITH " + DELIVERED_SQL + """,

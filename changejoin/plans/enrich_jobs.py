@@ -16,7 +16,7 @@ from changejoin.functions.text import inner_text, left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.plans.common import (ASOF_SQL, DELIVERED_SQL, delivered, delivered_changes,
-                                     joinable_purchases)
+                                     joinable_purchases, order_width)
 from changejoin.sources import logs
 from changejoin.sources.sinks import write_and_read
 
@@ -28,6 +28,11 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered(spark, data_dir, logs.ORDER_REFS).where(F.col("value").isNotNull())
 
 
+def _width(spark: SparkSession, data_dir: str, **kw) -> dict:
+    """Bucket sizing for as-of joins of purchases to changes."""
+    return order_width(spark, data_dir, (logs.CHANGES, logs.PURCHASES), **kw)
+
+
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.live_table(logs.read_changes(spark, data_dir))
 
@@ -67,13 +72,13 @@ ENRICH_INNER_BY_KEY_SQL = _SNAP.format(ev=_PURCH_EV, how="", lk="key")
 def enrich_asof_left(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Every purchase with its buyer's profile version in force when it was sent."""
     return enrich_asof(joinable_purchases(spark, data_dir), delivered_changes(spark, data_dir),
-                       "key", "left", **kw).select(ENRICHED)
+                       "key", "left", keyed=True, **_width(spark, data_dir, **kw)).select(ENRICHED)
 
 
 def enrich_asof_inner(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Purchases whose buyer had a live profile when they were sent, with that version."""
     return enrich_asof(joinable_purchases(spark, data_dir), delivered_changes(spark, data_dir),
-                       "key", "inner", **kw).select(ENRICHED)
+                       "key", "inner", **_width(spark, data_dir, **kw)).select(ENRICHED)
 
 
 ENRICH_ASOF_LEFT_SQL = "WITH " + ASOF_SQL + """
@@ -89,7 +94,8 @@ def enrich_asof_by_time(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     not after its own (ties by seq and broker position; a change at the same
     instant counts as earlier)."""
     out = enrich_asof(joinable_purchases(spark, data_dir), delivered_changes(spark, data_dir),
-                      "key", "left", time="ts", tiebreak=("seq", "log_partition", "log_offset"), **kw)
+                      "key", "left", time="ts", tiebreak=("seq", "log_partition", "log_offset"),
+                      keyed=True, **_width(spark, data_dir, col="ts", **kw))
     return out.select("rec_id", "ts", "key", "value", "profile", "profile_seq")
 
 
@@ -108,7 +114,9 @@ def enrich_orders_asof_by_value(spark: SparkSession, data_dir: str, **kw) -> Dat
     """Every order event with the profile, in force when it was sent, of the
     user its value names."""
     return enrich_asof(_orders(spark, data_dir), delivered_changes(spark, data_dir),
-                       "value", "left", **kw).select(ENRICHED)
+                       "value", "left", keyed=True,
+                       **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS), **kw)
+                       ).select(ENRICHED)
 
 
 ENRICH_ORDERS_ASOF_BY_VALUE_SQL = "WITH " + DELIVERED_SQL + """,
@@ -147,7 +155,7 @@ def left_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_left_sink_rows(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Left output text with the profile in force when each purchase was sent."""
     return (enrich_asof(joinable_purchases(spark, data_dir), delivered_changes(spark, data_dir),
-                        "key", "left", **kw)
+                        "key", "left", keyed=True, **_width(spark, data_dir, **kw))
             .select("rec_id", "key", left_text("value", "profile").alias("value")))
 
 

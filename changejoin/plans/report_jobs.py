@@ -12,7 +12,7 @@ from changejoin.operators.enrich import enrich_asof, key_first_changes
 from changejoin.operators.sequence import prior_max
 from changejoin.operators.sketches import approx_distinct, heavy_hitters
 from changejoin.plans.common import (ASOF_SQL, DELIVERED_SQL, delivered, delivered_changes,
-                                     joinable_purchases)
+                                     joinable_purchases, order_width)
 from changejoin.sources import logs
 from changejoin.sources.sinks import write_and_read
 
@@ -25,7 +25,9 @@ def _last_changes(changes: DataFrame) -> DataFrame:
 
 def _asof(spark: SparkSession, data_dir: str, **kw) -> tuple[DataFrame, DataFrame]:
     changes = delivered_changes(spark, data_dir)
-    return enrich_asof(joinable_purchases(spark, data_dir), changes, "key", "left", **kw), changes
+    width = order_width(spark, data_dir, (logs.CHANGES, logs.PURCHASES), **kw)
+    return (enrich_asof(joinable_purchases(spark, data_dir), changes, "key", "left", keyed=True,
+                        **width), changes)
 
 
 def asof_snapshot_disagreement(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -271,7 +273,8 @@ def out_of_order_records(spark: SparkSession, data_dir: str, lateness_us: int =
     offset ranges, so a partition holding most records is still split."""
     p = delivered(spark, data_dir, logs.PURCHASES)
     withmax = prior_max(p, key=F.col("log_partition"), order=F.col("log_offset"),
-                        value=F.col("ts"), name="prior_max_ts", **kw)
+                        value=F.col("ts"), name="prior_max_ts",
+                        **order_width(spark, data_dir, (logs.PURCHASES,), col="log_offset", **kw))
     late_by = F.unix_micros("prior_max_ts") - F.unix_micros("ts")
     return (withmax.withColumn("late_by_us", late_by)
             .where(F.col("late_by_us") > F.lit(lateness_us))
