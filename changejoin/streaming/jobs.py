@@ -12,6 +12,7 @@ from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.operators.landing import land_records
+from changejoin.operators.sequence import bucket_width
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.sinks import write_table
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
@@ -199,7 +200,8 @@ def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out
             known = state.unionByName(new_changes)
             buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
                                & F.col("value").isNotNull()).select(*LOG_COLS)
-            out = (enrich_asof(buys, known, "key", "left")
+            width = bucket_width(fresh.select(F.col("seq").alias("_t")), "_t")
+            out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width)
                    .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
             write_table(out, batch_path(out_dir, batch_id))
             write_table(cl.latest_per_key(known, payload=("value",)),
