@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changejoin.config import new_run_dir
 from changejoin.functions.keys import is_padded
 from changejoin.operators import changelog as cl
+from changejoin.operators.sequence import key_neighbours
 from changejoin.plans.common import (DELIVERED_SQL, delivered_changes, order_width, seq_point,
                                      seq_point_sql)
 from changejoin.sources import logs
@@ -269,3 +270,37 @@ x AS (SELECT c.log_partition, c.log_offset, c.rec_id, c.seq, c.key,
       LEFT JOIN r ON r.rec_id = c.rec_id)
 SELECT * FROM x WHERE problem IS NOT NULL
 """
+
+
+def profile_churn_by_day(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Per UTC day of change time: users created (first change of the key is an
+    upsert), updated (upsert after an upsert), deleted (delete of a present
+    profile), restored (upsert after a delete) and redundant deletes (delete
+    of a key that is already absent), over delivered keyed changes in
+    (seq, log_partition, log_offset) order per key."""
+    seqd = key_neighbours(delivered_changes(spark, data_dir), key=F.col("key"),
+                          time=F.col("seq"), tiebreak=[F.col("log_partition"), F.col("log_offset")],
+                          **order_width(spark, data_dir, (logs.CHANGES,), **kw))
+    up = F.col("value").isNotNull()
+    first = F.col("prev").isNull()
+    prev_up = F.col("prev").isNotNull() & F.col("prev.value").isNotNull()
+    return seqd.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.when(up & first, 1)).alias("created"),
+        F.count(F.when(up & prev_up, 1)).alias("updated"),
+        F.count(F.when(~up & prev_up, 1)).alias("deleted"),
+        F.count(F.when(up & ~first & ~prev_up, 1)).alias("restored"),
+        F.count(F.when(~up & ~prev_up, 1)).alias("redundant_deletes"))
+
+
+PROFILE_CHURN_BY_DAY_SQL = "WITH " + DELIVERED_SQL + """,
+s AS (SELECT ts, value IS NOT NULL AS up,
+             lag(value IS NOT NULL) OVER (PARTITION BY key ORDER BY seq, log_partition, log_offset)
+               AS prev_up
+      FROM dck)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+       count(*) FILTER (WHERE up AND prev_up IS NULL) AS created,
+       count(*) FILTER (WHERE up AND prev_up) AS updated,
+       count(*) FILTER (WHERE NOT up AND prev_up) AS deleted,
+       count(*) FILTER (WHERE up AND NOT prev_up) AS restored,
+       count(*) FILTER (WHERE NOT up AND (prev_up IS NULL OR NOT prev_up)) AS redundant_deletes
+FROM s GROUP BY 1"""

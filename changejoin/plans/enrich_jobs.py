@@ -220,3 +220,15 @@ SELECT 'left', ev.rec_id, ev.seq, ev.key,
             THEN 'Purchase-leftjoin=' || ev.value || ',UserInfo=[' || dlive.profile || ']'
             ELSE 'Purchase=' || ev.value || ',UserInfo=null' END
 FROM ev LEFT JOIN dlive ON dlive.key = ev.key WHERE ev.key IS NOT NULL"""
+
+
+def enrich_orders_asof_inner_by_value(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Order events whose named user had a live profile when the event was sent,
+    with that profile version (the inner form of the send-time lookup by value)."""
+    return enrich_asof(_orders(spark, data_dir), delivered_changes(spark, data_dir), "value",
+                       "inner", **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS), **kw)
+                       ).select(ENRICHED)
+
+
+ENRICH_ORDERS_ASOF_INNER_BY_VALUE_SQL = f"""
+SELECT * FROM ({ENRICH_ORDERS_ASOF_BY_VALUE_SQL}) WHERE profile_seq IS NOT NULL"""

@@ -34,3 +34,5 @@ def test_history_and_audit(spark, request, which, rows_per_bucket):
                 data_dir, J.PROFILE_VERSION_HISTORY_SQL)
     assert_same(J.tombstone_audit(spark, data_dir, rows_per_bucket=rows_per_bucket),
                 data_dir, J.TOMBSTONE_AUDIT_SQL)
+    assert_same(J.profile_churn_by_day(spark, data_dir, rows_per_bucket=rows_per_bucket),
+                data_dir, J.PROFILE_CHURN_BY_DAY_SQL)

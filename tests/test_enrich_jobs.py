@@ -13,6 +13,8 @@ CASES = [
     ("enrich_asof_by_time", J.enrich_asof_by_time, J.ENRICH_ASOF_BY_TIME_SQL, 1),
     ("enrich_orders_asof_by_value", J.enrich_orders_asof_by_value,
      J.ENRICH_ORDERS_ASOF_BY_VALUE_SQL, 1),
+    ("enrich_orders_asof_inner_by_value", J.enrich_orders_asof_inner_by_value,
+     J.ENRICH_ORDERS_ASOF_INNER_BY_VALUE_SQL, 1),
     ("inner_sink_rows", J.inner_sink_rows, J.INNER_SINK_ROWS_SQL, 0),
     ("inner_sink_rows_orders", J.inner_sink_rows_orders, J.INNER_SINK_ROWS_ORDERS_SQL, 1),
     ("left_sink_rows", J.left_sink_rows, J.LEFT_SINK_ROWS_SQL, 1),
