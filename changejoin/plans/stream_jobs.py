@@ -24,6 +24,10 @@ from changejoin.sources.sinks import write_and_read
 from changejoin.streaming import jobs as S
 
 
+# Fold the streamed table updates into a snapshot every this many batches.
+COMPACT_EVERY = 8
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str, schema=logs.LOG_SCHEMA) -> DataFrame:
     return logs.read_stream(spark, data_dir, name, schema=schema)
 
@@ -51,8 +55,9 @@ def dedupe_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_user_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table kept current from the changelog stream; its final state."""
     base = new_run_dir(spark, "user_table_stream")
-    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/updates", f"{base}/checkpoint")
-    return S.current_table(spark, f"{base}/updates")
+    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/updates", f"{base}/checkpoint",
+                     snapshot_dir=f"{base}/snapshots", compact_every=COMPACT_EVERY)
+    return S.current_table(spark, f"{base}/updates", f"{base}/snapshots")
 
 
 def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +86,11 @@ def enrich_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     it every batch."""
     base = new_run_dir(spark, "enrich_current")
     S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/updates",
-                     f"{base}/checkpoint_table")
+                     f"{base}/checkpoint_table", snapshot_dir=f"{base}/snapshots",
+                     compact_every=COMPACT_EVERY)
     S.enrich_current(_stream(spark, data_dir, logs.PURCHASES),
-                     lambda: S.current_table(spark, f"{base}/updates"), f"{base}/out",
-                     f"{base}/checkpoint_enrich")
+                     lambda: S.current_table(spark, f"{base}/updates", f"{base}/snapshots"),
+                     f"{base}/out", f"{base}/checkpoint_enrich")
     return spark.read.parquet(f"{base}/out").select("rec_id", "seq", "key", "value")
 
 

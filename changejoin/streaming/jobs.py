@@ -44,27 +44,57 @@ def dedupe_stream(stream: DataFrame, out_dir: str, checkpoint: str, **kw):
     return run_foreach_batch(updates, write_new, checkpoint, output_mode="update", **kw)
 
 
-def maintain_table(changes: DataFrame, updates_dir: str, checkpoint: str, **kw):
+KEY_STATE = "key STRING, seq BIGINT, log_partition INT, log_offset BIGINT, value STRING"
+NEWEST = 1 << 62
+
+
+def maintain_table(changes: DataFrame, updates_dir: str, checkpoint: str,
+                   snapshot_dir: str | None = None, compact_every: int = 0, **kw):
     """Keep the user table current from a changelog stream.
 
     A streaming aggregate keeps the last change per key (tombstones too, so a
     late older change cannot revive a deleted key); each batch writes the
-    keys it changed, tombstones included, under its batch id. `current_table`
-    folds those updates into the live table.
+    keys it changed, tombstones included, under its batch id. With
+    `snapshot_dir` and `compact_every` = n, every n-th batch also folds all
+    updates so far into a snapshot, so readers of the current table read one
+    snapshot and the few updates after it instead of every update ever made.
     """
+    spark = changes.sparkSession
     last = (changes.where(F.col("key").isNotNull()).groupBy("key")
             .agg(F.max(F.struct("seq", "log_partition", "log_offset", "value")).alias("_last")))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.select("key", "_last.*"), batch_path(updates_dir, batch_id))
+        if snapshot_dir and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
 
     return run_foreach_batch(last, write_updates, checkpoint, output_mode="update", **kw)
 
 
-def current_table(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The live table from the stored updates: last change per key, deletes removed."""
-    ups = spark.read.parquet(updates_dir).drop("b")
-    return cl.live_table(ups)
+def _key_state(spark: SparkSession, updates_dir: str, snapshot_dir: str | None,
+               through: int = NEWEST) -> DataFrame:
+    """Last change per key (tombstones kept) from the newest snapshot taken at
+    or before batch `through` and the updates after it, up to `through`."""
+    snap = previous_batch(spark, snapshot_dir, through + 1) if snapshot_dir else None
+    base = (spark.read.parquet(batch_path(snapshot_dir, snap)) if snap is not None
+            else spark.createDataFrame([], KEY_STATE))
+    after = -1 if snap is None else snap
+    ups = (spark.read.parquet(updates_dir)
+           .where((F.col("b") > F.lit(after)) & (F.col("b") <= F.lit(through))).drop("b"))
+    return cl.latest_per_key(base.unionByName(ups), payload=("value",))
+
+
+def compact_updates(spark: SparkSession, updates_dir: str, snapshot_dir: str, batch_id: int) -> None:
+    """Store the key state after batch `batch_id` as a snapshot under that id."""
+    write_table(_key_state(spark, updates_dir, snapshot_dir, batch_id),
+                batch_path(snapshot_dir, batch_id))
+
+
+def current_table(spark: SparkSession, updates_dir: str,
+                  snapshot_dir: str | None = None) -> DataFrame:
+    """The live table from the stored snapshot and updates: last change per
+    key, deleted keys removed."""
+    return cl.live_table(_key_state(spark, updates_dir, snapshot_dir))
 
 
 def enrich_outputs(purchases: DataFrame, table: DataFrame, out_dir: str, checkpoint: str,

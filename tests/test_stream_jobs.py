@@ -88,13 +88,16 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
     out = tempfile.mkdtemp(prefix="changejoin-out-")
     for step in range(pieces):
         _publish(folder, parts, step)
-        S.maintain_table(logs.read_stream(spark, folder, logs.CHANGES), f"{out}/updates",
-                         f"{out}/ck_table")
+        S.maintain_table(logs.read_stream(spark, folder, logs.CHANGES, max_files_per_trigger=1),
+                         f"{out}/updates", f"{out}/ck_table", snapshot_dir=f"{out}/snapshots",
+                         compact_every=2)
         S.enrich_ordered(logs.read_stream(spark, folder, logs.CHANGES),
                          logs.read_stream(spark, folder, logs.PURCHASES),
                          f"{out}/state", f"{out}/ordered", f"{out}/ck_ordered")
         S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES),
                          _final_table(spark, odd), f"{out}/outputs", f"{out}/ck_outputs")
+    assert_same(S.current_table(spark, f"{out}/updates", f"{out}/snapshots"), odd,
+                LIVE_USER_TABLE_SQL)
     assert_same(S.current_table(spark, f"{out}/updates"), odd, LIVE_USER_TABLE_SQL)
     ordered = spark.read.parquet(f"{out}/ordered").drop("b")
     assert_same(ordered, odd, ENRICH_ASOF_LEFT_SQL)
