@@ -201,41 +201,45 @@ def _tagged(changes: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out_dir: str,
-                   checkpoint: str, **kw):
+                   checkpoint: str, compact_every: int = 8, **kw):
     """Send-time enrichment on streams: each purchase gets the profile version
     in force at its seq.
 
     Per micro-batch, the records delivered now (each id once) are split into
-    changes and purchases. The key state, the last change per key with
-    tombstones kept, is a table stored per batch id; a batch's purchases are
-    joined as-of against that state plus the batch's own changes, and the
-    new state is stored under the batch id. Re-running a batch reads the
-    same previous state and overwrites its own outputs. Equal to the batch
-    as-of join when batches arrive in seq order across both logs.
+    changes and purchases. The key state (last change per key, tombstones
+    kept) is stored as per-batch updates of the keys each batch changed,
+    folded into a snapshot every `compact_every` batches. A batch reads the
+    state of only the keys its purchases name, joins its purchases as-of
+    against that state plus its own changes, and stores its own updates under
+    its batch id; a re-run batch reads the same earlier state and overwrites
+    its own outputs. Equal to the batch as-of join when batches arrive in seq
+    order across both logs.
     """
     spark = changes.sparkSession
     updates = delivery_updates(_tagged(changes, purchases))
     cols = [*LOG_COLS, "side"]
     order_cols = ["seq", "log_partition", "log_offset"]
+    updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(batch, cols).persist()
         try:
-            prev = previous_batch(spark, state_dir, batch_id)
-            state = (spark.read.parquet(batch_path(state_dir, prev)) if prev is not None
-                     else spark.createDataFrame([], "key STRING, value STRING, seq BIGINT, "
-                                                    "log_partition INT, log_offset BIGINT"))
             new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                           .select("key", "value", *order_cols))
-            known = state.unionByName(new_changes)
+                           .select("key", *order_cols, "value"))
             buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
                                & F.col("value").isNotNull()).select(*LOG_COLS)
+            earlier = (_key_state(spark, updates_dir, snapshot_dir, batch_id - 1)
+                       if batch_id > 0 else spark.createDataFrame([], KEY_STATE))
+            needed = earlier.join(buys.select("key").distinct(), "key", "left_semi")
+            known = needed.unionByName(new_changes)
             width = bucket_width(fresh.select(F.col("seq").alias("_t")), "_t")
             out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width)
                    .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
             write_table(out, batch_path(out_dir, batch_id))
-            write_table(cl.latest_per_key(known, payload=("value",)),
-                        batch_path(state_dir, batch_id))
+            write_table(cl.latest_per_key(new_changes, payload=("value",))
+                        .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_updates(spark, updates_dir, snapshot_dir, batch_id)
         finally:
             fresh.unpersist()
 
@@ -243,33 +247,34 @@ def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out
 
 
 def enrich_live(changes: DataFrame, purchases: DataFrame, state_dir: str, out_dir: str,
-                checkpoint: str, **kw):
+                checkpoint: str, compact_every: int = 8, **kw):
     """The job as it runs live: each micro-batch first applies its changes to
     the table, then left-enriches its purchases against the table as it then
-    stands. Purchases in one batch all see the same table state."""
+    stands. Purchases in one batch all see the same table state. The key
+    state is stored as in `enrich_ordered`."""
     spark = changes.sparkSession
     updates = delivery_updates(_tagged(changes, purchases))
     cols = [*LOG_COLS, "side"]
+    order_cols = ["seq", "log_partition", "log_offset"]
+    updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(batch, cols).persist()
         try:
-            prev = previous_batch(spark, state_dir, batch_id)
-            state = (spark.read.parquet(batch_path(state_dir, prev)) if prev is not None
-                     else spark.createDataFrame([], "key STRING, value STRING, seq BIGINT, "
-                                                    "log_partition INT, log_offset BIGINT"))
-            known = state.unionByName(
-                fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                .select("key", "value", "seq", "log_partition", "log_offset"))
-            table = cl.latest_per_key(known, payload=("value",))
-            write_table(table, batch_path(state_dir, batch_id))
-            stored = spark.read.parquet(batch_path(state_dir, batch_id))
+            new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
+                           .select("key", *order_cols, "value"))
+            write_table(cl.latest_per_key(new_changes, payload=("value",))
+                        .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
             buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
                                & F.col("value").isNotNull())
-            out = (enrich(buys, cl.live_table(stored), "key", "left")
+            state = _key_state(spark, updates_dir, snapshot_dir, batch_id)
+            table = cl.live_table(state.join(buys.select("key").distinct(), "key", "left_semi"))
+            out = (enrich(buys, table, "key", "left")
                    .select("rec_id", "seq", "key", left_text("value", "profile").alias("value"),
                            "profile_seq"))
             write_table(out, batch_path(out_dir, batch_id))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_updates(spark, updates_dir, snapshot_dir, batch_id)
         finally:
             fresh.unpersist()
 

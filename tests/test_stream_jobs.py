@@ -93,7 +93,10 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
                          compact_every=2)
         S.enrich_ordered(logs.read_stream(spark, folder, logs.CHANGES),
                          logs.read_stream(spark, folder, logs.PURCHASES),
-                         f"{out}/state", f"{out}/ordered", f"{out}/ck_ordered")
+                         f"{out}/state", f"{out}/ordered", f"{out}/ck_ordered", compact_every=2)
+        S.enrich_live(logs.read_stream(spark, folder, logs.CHANGES),
+                      logs.read_stream(spark, folder, logs.PURCHASES),
+                      f"{out}/live_state", f"{out}/live", f"{out}/ck_live", compact_every=2)
         S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES),
                          _final_table(spark, odd), f"{out}/outputs", f"{out}/ck_outputs")
     assert_same(S.current_table(spark, f"{out}/updates", f"{out}/snapshots"), odd,
@@ -102,6 +105,8 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
     ordered = spark.read.parquet(f"{out}/ordered").drop("b")
     assert_same(ordered, odd, ENRICH_ASOF_LEFT_SQL)
     assert_same(S.read_outputs(spark, f"{out}/outputs"), odd, ENRICH_PURCHASES_BATCH_SQL)
+    live = spark.read.parquet(f"{out}/live")
+    assert live.count() == live.select("rec_id").distinct().count() == ordered.count()
 
 
 def _final_table(spark, data_dir):
