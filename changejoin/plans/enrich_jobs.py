@@ -3,7 +3,7 @@
 Snapshot jobs join against the live table of the whole changelog; as-of jobs
 give each event the profile version in force when it was sent. The inner
 lookup by an event's value and the left lookup by its key are the two joins
-of the original job; the rendered `*_sink_rows` jobs produce its output texts.
+of the enrichment job; the rendered `*_sink_rows` jobs produce its output texts.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ FROM ev LEFT JOIN ver USING (rec_id)"""
 
 
 def inner_sink_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inner output as the original job defines it: purchases whose value
+    """The inner output of the enrichment job: purchases whose value
     is a live user key, rendered as inner-join text under the purchase key.
     Purchase texts rarely equal a user id, so this is often empty."""
     ev = delivered(spark, data_dir, logs.PURCHASES).where(F.col("value").isNotNull())
