@@ -22,6 +22,22 @@ from changejoin.streaming.runner import (batch_path, previous_batch, run_foreach
 LOG_COLS = ["rec_id", "seq", "ts", "log_partition", "log_offset", "key", "value"]
 
 
+def _landed_batch(batch: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
+    """Store the records a micro-batch delivers and return them read back.
+
+    The stored batch is a durable cut of the lineage: the joins that follow
+    read files, not a re-run of the micro-batch, and run with adaptive
+    execution like any batch query. A retried batch overwrites its folder.
+    """
+    path = batch_path(folder, batch_id)
+    write_table(new_deliveries(batch, columns), path)
+    return batch.sparkSession.read.parquet(path)
+
+
+def _delivered_dir(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + "-delivered"
+
+
 def copy_stream(stream: DataFrame, out_dir: str, checkpoint: str, **kw):
     """Land a stream unchanged into a Parquet folder, each input row once."""
     return run_to_files(stream, out_dir, checkpoint, **kw)
@@ -102,7 +118,7 @@ def enrich_outputs(purchases: DataFrame, table: DataFrame, out_dir: str, checkpo
     """The two outputs of the enrichment job, from a purchase stream.
 
     Each micro-batch: the purchases delivered now (each record id once, its
-    first copy), read once and kept in memory for both joins; the inner
+    first copy), stored once and read back for both joins; the inner
     output (lookup by value) and the left output (lookup by key) are written
     to `sink=inner` and `sink=left` under the batch id, overwriting a retried
     batch.
@@ -110,13 +126,10 @@ def enrich_outputs(purchases: DataFrame, table: DataFrame, out_dir: str, checkpo
     updates = delivery_updates(purchases)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, LOG_COLS).persist()
-        try:
-            inner, left = render_outputs(fresh, table)
-            write_table(inner.drop("sink"), batch_path(f"{out_dir}/sink=inner", batch_id))
-            write_table(left.drop("sink"), batch_path(f"{out_dir}/sink=left", batch_id))
-        finally:
-            fresh.unpersist()
+        fresh = _landed_batch(batch, LOG_COLS, _delivered_dir(checkpoint), batch_id)
+        inner, left = render_outputs(fresh, table)
+        write_table(inner.drop("sink"), batch_path(f"{out_dir}/sink=inner", batch_id))
+        write_table(left.drop("sink"), batch_path(f"{out_dir}/sink=left", batch_id))
 
     return run_foreach_batch(updates, write_both, checkpoint, output_mode="update", **kw)
 
@@ -205,8 +218,8 @@ def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out
     """Send-time enrichment on streams: each purchase gets the profile version
     in force at its seq.
 
-    Per micro-batch, the records delivered now (each id once) are split into
-    changes and purchases. The key state (last change per key, tombstones
+    Per micro-batch, the records delivered now (each id once) are stored and
+    split into changes and purchases. The key state (last change per key, tombstones
     kept) is stored as per-batch updates of the keys each batch changed,
     folded into a snapshot every `compact_every` batches. A batch reads the
     state of only the keys its purchases name, joins its purchases as-of
@@ -222,26 +235,23 @@ def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out
     updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, cols).persist()
-        try:
-            new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                           .select("key", *order_cols, "value"))
-            buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
-                               & F.col("value").isNotNull()).select(*LOG_COLS)
-            earlier = (_key_state(spark, updates_dir, snapshot_dir, batch_id - 1)
-                       if batch_id > 0 else spark.createDataFrame([], KEY_STATE))
-            needed = earlier.join(buys.select("key").distinct(), "key", "left_semi")
-            known = needed.unionByName(new_changes)
-            width = bucket_width(fresh.select(F.col("seq").alias("_t")), "_t")
-            out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width)
-                   .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
-            write_table(out, batch_path(out_dir, batch_id))
-            write_table(cl.latest_per_key(new_changes, payload=("value",))
-                        .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_updates(spark, updates_dir, snapshot_dir, batch_id)
-        finally:
-            fresh.unpersist()
+        fresh = _landed_batch(batch, cols, f"{state_dir}/delivered", batch_id)
+        new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
+                       .select("key", *order_cols, "value"))
+        buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
+                           & F.col("value").isNotNull()).select(*LOG_COLS)
+        earlier = (_key_state(spark, updates_dir, snapshot_dir, batch_id - 1)
+                   if batch_id > 0 else spark.createDataFrame([], KEY_STATE))
+        needed = earlier.join(buys.select("key").distinct(), "key", "left_semi")
+        known = needed.unionByName(new_changes)
+        width = bucket_width(fresh.select(F.col("seq").alias("_t")), "_t")
+        out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width)
+               .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
+        write_table(out, batch_path(out_dir, batch_id))
+        write_table(cl.latest_per_key(new_changes, payload=("value",))
+                    .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
 
     return run_foreach_batch(updates, step, checkpoint, output_mode="update", **kw)
 
@@ -259,24 +269,21 @@ def enrich_live(changes: DataFrame, purchases: DataFrame, state_dir: str, out_di
     updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, cols).persist()
-        try:
-            new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                           .select("key", *order_cols, "value"))
-            write_table(cl.latest_per_key(new_changes, payload=("value",))
-                        .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
-            buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
-                               & F.col("value").isNotNull())
-            state = _key_state(spark, updates_dir, snapshot_dir, batch_id)
-            table = cl.live_table(state.join(buys.select("key").distinct(), "key", "left_semi"))
-            out = (enrich(buys, table, "key", "left")
-                   .select("rec_id", "seq", "key", left_text("value", "profile").alias("value"),
-                           "profile_seq"))
-            write_table(out, batch_path(out_dir, batch_id))
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_updates(spark, updates_dir, snapshot_dir, batch_id)
-        finally:
-            fresh.unpersist()
+        fresh = _landed_batch(batch, cols, f"{state_dir}/delivered", batch_id)
+        new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
+                       .select("key", *order_cols, "value"))
+        write_table(cl.latest_per_key(new_changes, payload=("value",))
+                    .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
+        buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
+                           & F.col("value").isNotNull())
+        state = _key_state(spark, updates_dir, snapshot_dir, batch_id)
+        table = cl.live_table(state.join(buys.select("key").distinct(), "key", "left_semi"))
+        out = (enrich(buys, table, "key", "left")
+               .select("rec_id", "seq", "key", left_text("value", "profile").alias("value"),
+                       "profile_seq"))
+        write_table(out, batch_path(out_dir, batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
 
     return run_foreach_batch(updates, step, checkpoint, output_mode="update", **kw)
 
