@@ -26,6 +26,16 @@ def as_long(c: Column, kind: str) -> Column:
     return F.unix_micros(c) if kind == "timestamp" else c.cast("bigint")
 
 
+def bucket_plan(df: DataFrame, t: str = "_t",
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[int, int]:
+    """(width, number of buckets) for the BIGINT column `t`; see `bucket_width`."""
+    r = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi"), F.count(t).alias("n")).first()
+    if not r or not r["n"]:
+        return 1, 1
+    buckets = max(1, math.ceil(r["n"] / rows_per_bucket))
+    return max(1, math.ceil((r["hi"] - r["lo"] + 1) / buckets)), buckets
+
+
 def bucket_width(df: DataFrame, t: str = "_t",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     """Width of a bucket of the BIGINT column `t`, from its range and count.
@@ -36,11 +46,7 @@ def bucket_width(df: DataFrame, t: str = "_t",
     read of the stored tables) rather than the result of a shuffle; the width
     only sizes the pieces and never changes a result.
     """
-    r = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi"), F.count(t).alias("n")).first()
-    if not r or not r["n"]:
-        return 1
-    buckets = max(1, math.ceil(r["n"] / rows_per_bucket))
-    return max(1, math.ceil((r["hi"] - r["lo"] + 1) / buckets))
+    return bucket_plan(df, t, rows_per_bucket)[0]
 
 
 def with_bucket(df: DataFrame, width: int, t: str = "_t", b: str = "_b") -> DataFrame:
@@ -53,7 +59,7 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
                  tiebreak: list[Column], payload: dict[str, Column],
                  time_kind: str = "long", width: int | None = None,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 keyed: bool = False) -> DataFrame:
+                 keyed: bool = False, buckets: int | None = None) -> DataFrame:
     """Attach to each event the last change of its key at or before its time.
 
     Changes are ordered by (time, *tiebreak); a change at the same time as an
@@ -62,7 +68,9 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
     A tombstone is a version too: its payload fields are NULL but the struct
     is not, so a delete is never skipped in favour of an older profile.
     Events with a NULL lookup key get no version; `keyed=True` says there are
-    none, which spares a second pass over the events.
+    none, which spares a second pass over the events. When everything fits in
+    one bucket (`buckets` = 1, small inputs and most micro-batches) there is
+    nothing to carry and the summary is skipped.
     """
     ev_cols = events.columns
     ev = events.select(event_key.alias("_k"), as_long(event_time, time_kind).alias("_t"),
@@ -85,19 +93,24 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
                                      for i in range(len(tiebreak))],
                                    F.lit(None).cast(ver_type).alias("_ver"), "_ev")))
     if width is None:
-        width = bucket_width(rows, "_t", rows_per_bucket)
-    rows = with_bucket(rows, width)
-    # Last change of every (key, bucket); then, per key over its buckets only,
-    # the last change before each bucket.
-    summary = rows.groupBy("_k", "_b").agg(F.max("_ver").alias("_last"))
-    per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_k", "_b", F.last("_last", ignorenulls=True).over(per_key).alias("_carry"))
+        width, buckets = bucket_plan(rows, "_t", rows_per_bucket)
     in_bucket = (Window.partitionBy("_k", "_b")
                  .orderBy("_t", "_side", *[f"_o{i}" for i in range(len(tiebreak))])
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = (rows.join(carry, ["_k", "_b"])
-              .withColumn("version", F.coalesce(F.last("_ver", ignorenulls=True).over(in_bucket),
-                                                F.col("_carry")))
+    if buckets == 1:
+        rows = rows.withColumn("_b", F.lit(0).cast("bigint")).withColumn(
+            "_carry", F.lit(None).cast(ver_type))
+    else:
+        rows = with_bucket(rows, width)
+        # Last change of every (key, bucket); then, per key over its buckets
+        # only, the last change before each bucket.
+        summary = rows.groupBy("_k", "_b").agg(F.max("_ver").alias("_last"))
+        per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select("_k", "_b",
+                               F.last("_last", ignorenulls=True).over(per_key).alias("_carry"))
+        rows = rows.join(carry, ["_k", "_b"])
+    filled = (rows.withColumn("version", F.coalesce(F.last("_ver", ignorenulls=True).over(in_bucket),
+                                                    F.col("_carry")))
               .where(F.col("_side") == 1))
     matched = filled.select(*[F.col(f"_ev.{c}").alias(c) for c in ev_cols], "version")
     if keyed:
@@ -109,7 +122,8 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
 
 def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[Column],
                    time_kind: str = "long", width: int | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   buckets: int | None = None) -> DataFrame:
     """Add, per key in (time, *tiebreak) order, each row's position and neighbours.
 
     New columns: `position` (1 for the key's first row), `prev` and `next`
@@ -124,20 +138,28 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
             .where(F.col("_k").isNotNull()))
     rows = rows.withColumn("_row", F.struct(*order, *cols))
     if width is None:
-        width = bucket_width(rows, "_t", rows_per_bucket)
-    rows = with_bucket(rows, width)
-    summary = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"),
-                                            F.min("_row").alias("_first"),
-                                            F.max("_row").alias("_last"))
-    per_key = Window.partitionBy("_k").orderBy("_b")
-    carry = summary.select(
-        "_k", "_b",
-        F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-        F.lag("_last").over(per_key).alias("_prev_last"),
-        F.lead("_first").over(per_key).alias("_next_first"))
+        width, buckets = bucket_plan(rows, "_t", rows_per_bucket)
+    if buckets == 1:
+        row_type = rows.schema["_row"].dataType
+        rows = rows.select("*", F.lit(0).cast("bigint").alias("_b"),
+                           F.lit(0).cast("bigint").alias("_before"),
+                           F.lit(None).cast(row_type).alias("_prev_last"),
+                           F.lit(None).cast(row_type).alias("_next_first"))
+    else:
+        rows = with_bucket(rows, width)
+        summary = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("_row").alias("_first"),
+                                                F.max("_row").alias("_last"))
+        per_key = Window.partitionBy("_k").orderBy("_b")
+        carry = summary.select(
+            "_k", "_b",
+            F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_before"),
+            F.lag("_last").over(per_key).alias("_prev_last"),
+            F.lead("_first").over(per_key).alias("_next_first"))
+        rows = rows.join(carry, ["_k", "_b"])
     in_bucket = Window.partitionBy("_k", "_b").orderBy(*order)
-    out = (rows.join(carry, ["_k", "_b"])
+    out = (rows
            .withColumn("position", F.col("_before") + F.row_number().over(in_bucket))
            .withColumn("prev", F.coalesce(F.lag("_row").over(in_bucket), F.col("_prev_last")))
            .withColumn("next", F.coalesce(F.lead("_row").over(in_bucket), F.col("_next_first"))))
@@ -151,7 +173,8 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
 
 def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name: str,
               width: int | None = None,
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+              buckets: int | None = None) -> DataFrame:
     """Add `name`: the largest `value` among earlier rows of the same key.
 
     Earlier means a smaller `order` (BIGINT, unique within a key). NULL for
@@ -161,13 +184,18 @@ def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name:
     cols = df.columns
     rows = df.select(*cols, key.alias("_k"), order.cast("bigint").alias("_t"), value.alias("_v"))
     if width is None:
-        width = bucket_width(rows, "_t", rows_per_bucket)
-    rows = with_bucket(rows, width)
-    summary = rows.groupBy("_k", "_b").agg(F.max("_v").alias("_bmax"))
-    per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_k", "_b", F.max("_bmax").over(per_key).alias("_carry"))
+        width, buckets = bucket_plan(rows, "_t", rows_per_bucket)
+    if buckets == 1:
+        rows = rows.select("*", F.lit(0).cast("bigint").alias("_b"),
+                           F.lit(None).cast(rows.schema["_v"].dataType).alias("_carry"))
+    else:
+        rows = with_bucket(rows, width)
+        summary = rows.groupBy("_k", "_b").agg(F.max("_v").alias("_bmax"))
+        per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select("_k", "_b", F.max("_bmax").over(per_key).alias("_carry"))
+        rows = rows.join(carry, ["_k", "_b"], "left")
     in_bucket = (Window.partitionBy("_k", "_b").orderBy("_t")
                  .rowsBetween(Window.unboundedPreceding, -1))
-    return (rows.join(carry, ["_k", "_b"], "left")
+    return (rows
             .withColumn(name, F.greatest(F.max("_v").over(in_bucket), F.col("_carry")))
             .select(*cols, name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changejoin.operators.delivery import first_delivery
-from changejoin.operators.sequence import DEFAULT_ROWS_PER_BUCKET, as_long, bucket_width
+from changejoin.operators.sequence import DEFAULT_ROWS_PER_BUCKET, as_long, bucket_plan
 from changejoin.sources import logs
 
 
@@ -37,15 +37,16 @@ def order_width(spark: SparkSession, data_dir: str, names: tuple[str, ...], col:
     """Bucket width for per-key ordered scans over the logs `names`, sized from
     a one-column scan of the stored tables (no shuffle). Returns the keyword
     arguments for the scan operators."""
-    if width is None:
-        kind = "timestamp" if col == "ts" else "long"
-        parts = [logs.read_log(spark, data_dir, n).select(as_long(F.col(col), kind).alias("_t"))
-                 for n in names]
-        u = parts[0]
-        for p in parts[1:]:
-            u = u.unionByName(p)
-        width = bucket_width(u, "_t", rows_per_bucket)
-    return {"width": width}
+    if width is not None:
+        return {"width": width}
+    kind = "timestamp" if col == "ts" else "long"
+    parts = [logs.read_log(spark, data_dir, n).select(as_long(F.col(col), kind).alias("_t"))
+             for n in names]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    width, buckets = bucket_plan(u, "_t", rows_per_bucket)
+    return {"width": width, "buckets": buckets}
 
 
 def seq_point(df: DataFrame, num: int, den: int, col: str = "seq") -> int:

@@ -12,7 +12,7 @@ from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.operators.landing import land_records
-from changejoin.operators.sequence import bucket_width
+from changejoin.operators.sequence import bucket_plan
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.sinks import write_table
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
@@ -244,8 +244,8 @@ def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out
                    if batch_id > 0 else spark.createDataFrame([], KEY_STATE))
         needed = earlier.join(buys.select("key").distinct(), "key", "left_semi")
         known = needed.unionByName(new_changes)
-        width = bucket_width(fresh.select(F.col("seq").alias("_t")), "_t")
-        out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width)
+        width, buckets = bucket_plan(fresh.select(F.col("seq").alias("_t")), "_t")
+        out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width, buckets=buckets)
                .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
         write_table(out, batch_path(out_dir, batch_id))
         write_table(cl.latest_per_key(new_changes, payload=("value",))
