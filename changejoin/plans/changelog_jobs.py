@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changejoin.config import new_run_dir
 from changejoin.functions.keys import is_padded
+from changejoin.functions.time import utc_day
 from changejoin.operators import changelog as cl
 from changejoin.operators.sequence import key_neighbours
 from changejoin.plans.common import (DELIVERED_SQL, delivered_changes, order_width, seq_point,
@@ -284,7 +285,7 @@ def profile_churn_by_day(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     up = F.col("value").isNotNull()
     first = F.col("prev").isNull()
     prev_up = F.col("prev").isNotNull() & F.col("prev.value").isNotNull()
-    return seqd.groupBy(F.to_date("ts").alias("day")).agg(
+    return seqd.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.when(up & first, 1)).alias("created"),
         F.count(F.when(up & prev_up, 1)).alias("updated"),
         F.count(F.when(~up & prev_up, 1)).alias("deleted"),

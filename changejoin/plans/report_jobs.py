@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changejoin.config import new_run_dir
 from changejoin.functions.keys import norm_key
+from changejoin.functions.time import utc_day, utc_hour
 from changejoin.operators import changelog as cl
 from changejoin.operators.enrich import enrich_asof, key_first_changes
 from changejoin.operators.sequence import prior_max
@@ -111,7 +112,7 @@ def enrichment_match_summary(spark: SparkSession, data_dir: str, **kw) -> DataFr
     asof, changes = _asof(spark, data_dir, **kw)
     last = _last_changes(changes)
     j = asof.join(last, "key", "left")
-    return (j.groupBy(F.to_date("ts").alias("day"))
+    return (j.groupBy(utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.count(F.when(F.col("last_value").isNotNull(), 1)).alias("live_hits"),
                  F.count(F.when(F.col("profile_seq").isNotNull(), 1)).alias("asof_hits"),
@@ -218,7 +219,7 @@ FROM k ORDER BY purchases DESC, key LIMIT 20"""
 def changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of change time: upserts, deletes and distinct users touched."""
     ch = delivered_changes(spark, data_dir)
-    return ch.groupBy(F.to_date("ts").alias("day")).agg(
+    return ch.groupBy(utc_day("ts").alias("day")).agg(
         F.count("value").alias("upserts"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("deletes"),
         F.count_distinct("key").alias("users"))
@@ -239,7 +240,7 @@ def live_user_count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     changed in), then a running sum over the hour range with gaps filled.
     """
     ch = delivered_changes(spark, data_dir).withColumn(
-        "hour", F.date_trunc("hour", "ts"))
+        "hour", utc_hour("ts"))
     per_hour = ch.groupBy("key", "hour").agg(
         F.max(F.struct("ts", "seq", "log_partition", "log_offset",
                        F.col("value").isNotNull().alias("live"))).alias("_last"))
@@ -294,7 +295,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyer keys per UTC day of purchase time, plus a row
     with day NULL for the whole log (relative standard error 1 %)."""
     p = (logs.read_purchases(spark, data_dir).where(F.col("key").isNotNull())
-         .select(F.to_date("ts").alias("day"), "key"))
+         .select(utc_day("ts").alias("day"), "key"))
     return approx_distinct(p, "key", "day").select("day", F.col("estimate").alias("buyers"))
 
 

@@ -71,3 +71,17 @@ def test_heavy_hitters_with_tiny_summaries(spark, odd):
     assert {k for k, c in counts.items() if c >= 0.01 * n} <= got.keys()
     for k, est in got.items():
         assert counts[k] >= 0.005 * n and counts[k] - n / 401 <= est <= counts[k]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (J.changes_per_day, J.CHANGES_PER_DAY_SQL),
+    (J.live_user_count_by_hour, J.LIVE_USER_COUNT_BY_HOUR_SQL),
+    (J.enrichment_match_summary, J.ENRICHMENT_MATCH_SUMMARY_SQL),
+])
+def test_day_and_hour_are_utc_in_any_session_zone(spark, sf001, job, sql):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
