@@ -37,14 +37,15 @@ def enrich(events: DataFrame, table: DataFrame, lookup: str = "key", how: str =
 
 def enrich_asof(events: DataFrame, changes: DataFrame, lookup: str = "key", how: str = "left",
                 time: str = "seq", tiebreak: tuple[str, ...] = ("log_partition", "log_offset"),
-                **kw) -> DataFrame:
+                carry: tuple[str, ...] = (), **kw) -> DataFrame:
     """Attach to each event the change of its lookup key in force at its `time`.
 
     The version is the change with the largest (time, *tiebreak) among those
     with time <= the event's time. `profile` and `profile_seq` are its value
     and seq when it exists and is not a tombstone; otherwise NULL (left) or
     the event is dropped (inner). Adds `version_exists` and
-    `version_deleted` for reports that explain misses.
+    `version_deleted` for reports that explain misses, and `profile_<c>` for
+    each change column `c` named in `carry`.
     """
     kind = "timestamp" if dict(changes.dtypes).get(time) == "timestamp" else "long"
     kw.setdefault("keyed", how == "inner")
@@ -52,11 +53,13 @@ def enrich_asof(events: DataFrame, changes: DataFrame, lookup: str = "key", how:
         events, changes, event_key=F.col(lookup), change_key=F.col("key"),
         event_time=F.col(time), change_time=F.col(time),
         tiebreak=[F.col(c) for c in tiebreak],
-        payload={"value": F.col("value"), "seq": F.col("seq")}, time_kind=kind, **kw)
+        payload={"value": F.col("value"), "seq": F.col("seq"), **{c: F.col(c) for c in carry}},
+        time_kind=kind, **kw)
     hit = F.col("version").isNotNull() & F.col("version.value").isNotNull()
     out = out.select(*events.columns,
                      F.when(hit, F.col("version.value")).alias("profile"),
                      F.when(hit, F.col("version.seq")).alias("profile_seq"),
+                     *[F.when(hit, F.col(f"version.{c}")).alias(f"profile_{c}") for c in carry],
                      F.col("version").isNotNull().alias("version_exists"),
                      (F.col("version").isNotNull() & F.col("version.value").isNull())
                      .alias("version_deleted"))

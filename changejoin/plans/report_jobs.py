@@ -314,3 +314,27 @@ def approx_heavy_buyers(spark: SparkSession, data_dir: str, share: float = 0.01)
 APPROX_HEAVY_BUYERS_SQL = """
 SELECT key, count(*)::DOUBLE AS purchases FROM purchase_events WHERE key IS NOT NULL
 GROUP BY key HAVING count(*) >= 0.01 * (SELECT count(*) FROM purchase_events WHERE key IS NOT NULL)"""
+
+
+def version_age_at_purchase(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """How stale send-time enrichment is: for each purchase that found a live
+    profile version when sent, how far that version lies behind it in send
+    order (seq_lag) and in create time (age_us, microseconds; negative when
+    the change was created after the purchase but sent before it)."""
+    p = joinable_purchases(spark, data_dir)
+    width = order_width(spark, data_dir, (logs.CHANGES, logs.PURCHASES), **kw)
+    out = enrich_asof(p, delivered_changes(spark, data_dir), "key", "inner", carry=("ts",), **width)
+    return out.select("rec_id", "key", "seq", "profile_seq",
+                      (F.col("seq") - F.col("profile_seq")).alias("seq_lag"),
+                      (F.unix_micros("ts") - F.unix_micros("profile_ts")).alias("age_us"))
+
+
+VERSION_AGE_AT_PURCHASE_SQL = "WITH " + DELIVERED_SQL + """,
+jp AS (SELECT * FROM dp WHERE key IS NOT NULL AND value IS NOT NULL),
+ver AS (SELECT p.rec_id, c.value AS vvalue, c.seq AS vseq, c.ts AS vts FROM jp p JOIN dck c
+          ON c.key = p.key AND c.seq <= p.seq
+        QUALIFY row_number() OVER (PARTITION BY p.rec_id
+                ORDER BY c.seq DESC, c.log_partition DESC, c.log_offset DESC) = 1)
+SELECT jp.rec_id, jp.key, jp.seq, ver.vseq AS profile_seq, jp.seq - ver.vseq AS seq_lag,
+       epoch_us(jp.ts) - epoch_us(ver.vts) AS age_us
+FROM jp JOIN ver USING (rec_id) WHERE ver.vvalue IS NOT NULL"""

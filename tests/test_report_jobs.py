@@ -15,6 +15,7 @@ CASES = [
     ("changes_per_day", J.changes_per_day, J.CHANGES_PER_DAY_SQL),
     ("live_user_count_by_hour", J.live_user_count_by_hour, J.LIVE_USER_COUNT_BY_HOUR_SQL),
     ("out_of_order_records", J.out_of_order_records, J.OUT_OF_ORDER_RECORDS_SQL),
+    ("version_age_at_purchase", J.version_age_at_purchase, J.VERSION_AGE_AT_PURCHASE_SQL),
 ]
 
 
