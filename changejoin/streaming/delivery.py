@@ -19,17 +19,30 @@ from changejoin.operators.delivery import LOG_ORDER
 
 
 def delivery_updates(stream: DataFrame, id_cols: tuple[str, ...] = ("rec_id",),
-                     order: tuple[str, ...] = LOG_ORDER) -> DataFrame:
-    """Streaming aggregate per record id; run it in update output mode."""
+                     order: tuple[str, ...] = LOG_ORDER, retention: str | None = None,
+                     time_col: str = "ts") -> DataFrame:
+    """Streaming aggregate per record id; run it in update output mode.
+
+    By default every id stays in the state store for good, which makes the
+    delivery exact however late a copy arrives. With `retention` (a delay
+    such as "7 days") the ids are grouped with their create time, which
+    copies and retries share, and a watermark on it evicts ids older than the
+    retention; records created before the watermark are then dropped as too
+    late, so the retention must exceed the latest expected arrival.
+    """
     rest = [c for c in stream.columns if c not in id_cols and c not in order]
+    if retention:
+        stream = stream.withWatermark(time_col, retention)
+        id_cols = (*id_cols, time_col)
+        rest = [c for c in rest if c != time_col]
     return (stream.withColumn("_now", F.current_timestamp()).groupBy(*id_cols).agg(
         F.min(F.struct(*order, *rest)).alias("_first"),
         F.min("_now").alias("_seen_first"), F.max("_now").alias("_seen_last")))
 
 
-def new_deliveries(batch: DataFrame, columns: list[str],
-                   id_cols: tuple[str, ...] = ("rec_id",)) -> DataFrame:
+def new_deliveries(batch: DataFrame, columns: list[str]) -> DataFrame:
     """Within a micro-batch of `delivery_updates`: the records delivered now."""
+    first = set(batch.schema["_first"].dataType.fieldNames())
     return (batch.where(F.col("_seen_first") == F.col("_seen_last"))
-            .select(*[F.col(c) if c in id_cols else F.col(f"_first.{c}").alias(c)
+            .select(*[F.col(f"_first.{c}").alias(c) if c in first else F.col(c)
                       for c in columns]))

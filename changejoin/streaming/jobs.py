@@ -43,15 +43,17 @@ def copy_stream(stream: DataFrame, out_dir: str, checkpoint: str, **kw):
     return run_to_files(stream, out_dir, checkpoint, **kw)
 
 
-def dedupe_stream(stream: DataFrame, out_dir: str, checkpoint: str, **kw):
+def dedupe_stream(stream: DataFrame, out_dir: str, checkpoint: str, retention: str | None = None,
+                  **kw):
     """Land a stream with each record id once.
 
     Each micro-batch writes the records it delivers first (see
     `delivery_updates`) under its batch id. Seen ids stay in the state store
     across batches and restarts. No watermark bounds that state: a copy may
-    arrive any time later, and late records must not be dropped.
+    arrive any time later, and late records must not be dropped; pass
+    `retention` to bound the state instead (see `delivery_updates`).
     """
-    updates = delivery_updates(stream)
+    updates = delivery_updates(stream, retention=retention)
     cols = stream.columns
 
     def write_new(batch: DataFrame, batch_id: int) -> None:

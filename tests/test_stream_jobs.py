@@ -141,3 +141,12 @@ def test_wire_stream_across_cuts(spark, odd):
         "problem"))
     want = rows_of_spark(land_wire_records(spark, odd))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_bounded_retention_keeps_in_time_records(spark, odd):
+    """With a retention longer than any lateness, bounded state changes nothing."""
+    out = tempfile.mkdtemp(prefix="changejoin-out-")
+    S.dedupe_stream(logs.read_stream(spark, odd, logs.PURCHASES), f"{out}/d", f"{out}/ck",
+                    retention="3650 days")
+    assert_same(spark.read.parquet(f"{out}/d").select(*logs.LOG_COLUMNS), odd,
+                DROP_REDELIVERED_SQL)
