@@ -150,3 +150,31 @@ def test_bounded_retention_keeps_in_time_records(spark, odd):
                     retention="3650 days")
     assert_same(spark.read.parquet(f"{out}/d").select(*logs.LOG_COLUMNS), odd,
                 DROP_REDELIVERED_SQL)
+
+
+def test_batch_retried_after_failure_between_sinks(spark, odd, monkeypatch):
+    """The first attempt fails after writing the inner output; the restart on
+    the same checkpoint re-runs the batch and leaves every row once."""
+    from changejoin.streaming import jobs as jobs_module
+
+    real_write = jobs_module.write_table
+    calls = {"n": 0}
+
+    def failing_write(df, path, *a, **k):
+        real_write(df, path, *a, **k)
+        if "sink=inner" in path and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("simulated executor loss between the two writes")
+
+    folder, parts = _stage(odd, [logs.PURCHASES], [])
+    _publish(folder, parts, 0)
+    out = tempfile.mkdtemp(prefix="changejoin-out-")
+    table = _final_table(spark, odd)
+    monkeypatch.setattr(jobs_module, "write_table", failing_write)
+    with pytest.raises(Exception):
+        S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES), table,
+                         f"{out}/outputs", f"{out}/ck")
+    monkeypatch.setattr(jobs_module, "write_table", real_write)
+    S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES), table,
+                     f"{out}/outputs", f"{out}/ck")
+    assert_same(S.read_outputs(spark, f"{out}/outputs"), odd, ENRICH_PURCHASES_BATCH_SQL)
