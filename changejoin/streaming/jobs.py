@@ -11,10 +11,10 @@ from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
-from changejoin.operators.landing import land_records
+from changejoin.operators.landing import as_wire, land_records
 from changejoin.operators.sequence import bucket_plan
 from changejoin.plans.enrich_jobs import render_outputs
-from changejoin.sources.sinks import write_table
+from changejoin.sources.sinks import publish, write_table
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
 from changejoin.streaming.runner import (batch_path, previous_batch, run_foreach_batch,
                                          run_to_files)
@@ -180,12 +180,15 @@ def enrich_by_value_stream(orders: DataFrame, table: DataFrame, out_dir: str, ch
 
 
 def left_output_stream(purchases: DataFrame, table: DataFrame, out_dir: str, checkpoint: str,
-                       **kw):
-    """Append the rendered left output of a purchase stream to a folder.
+                       kafka_servers: str | None = None, topic: str | None = None, **kw):
+    """Append the rendered left output of a purchase stream to a folder or topic.
 
     Each micro-batch appends the purchases delivered in it (each record id
-    once, its first copy) as a folder named by the batch id; a retried batch
-    overwrites its own folder, so no row is written twice.
+    once, its first copy). To a folder: one sub-folder per batch id, which a
+    retried batch overwrites, so no row is written twice. To a topic (with
+    `kafka_servers` and `topic`; needs the Spark Kafka connector): the rows
+    are published keyed by purchase key, and readers drop a retried batch's
+    copies by record id, which travels in the record headers.
     """
     updates = delivery_updates(purchases)
 
@@ -193,8 +196,11 @@ def left_output_stream(purchases: DataFrame, table: DataFrame, out_dir: str, che
         ev = new_deliveries(batch, LOG_COLS).where(
             F.col("key").isNotNull() & F.col("value").isNotNull())
         out = (enrich(ev, table, "key", "left")
-               .select("rec_id", "key", left_text("value", "profile").alias("value")))
-        write_table(out, batch_path(out_dir, batch_id))
+               .select("rec_id", "seq", "key", left_text("value", "profile").alias("value")))
+        if kafka_servers and topic:
+            publish(as_wire(out.withColumn("topic", F.lit(topic))), kafka_servers, fmt="kafka")
+        else:
+            write_table(out.drop("seq"), batch_path(out_dir, batch_id))
 
     return run_foreach_batch(updates, append_batch, checkpoint, output_mode="update", **kw)
 
