@@ -105,8 +105,31 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
     ordered = spark.read.parquet(f"{out}/ordered").drop("b")
     assert_same(ordered, odd, ENRICH_ASOF_LEFT_SQL)
     assert_same(S.read_outputs(spark, f"{out}/outputs"), odd, ENRICH_PURCHASES_BATCH_SQL)
-    live = spark.read.parquet(f"{out}/live")
-    assert live.count() == live.select("rec_id").distinct().count() == ordered.count()
+    live = spark.read.parquet(f"{out}/live").drop("b")
+    assert_same(live, odd, _live_mode_sql(_cuts(odd, pieces)))
+
+
+def _live_mode_sql(cuts):
+    """A purchase delivered in the batch of seq range [c(i-1), c(i)) sees every
+    delivered change of that batch and the ones before it."""
+    bound = "CASE " + " ".join(f"WHEN p.seq < {c} THEN {c}" for c in cuts) + \
+        " ELSE 9223372036854775807 END"
+    return f"""
+WITH dc AS (SELECT * FROM profile_changes
+            QUALIFY row_number() OVER (PARTITION BY rec_id
+                    ORDER BY seq, log_partition, log_offset) = 1),
+dp AS (SELECT * FROM purchase_events
+       QUALIFY row_number() OVER (PARTITION BY rec_id
+               ORDER BY seq, log_partition, log_offset) = 1),
+p AS (SELECT p.*, {bound} AS seen FROM dp p WHERE key IS NOT NULL AND value IS NOT NULL),
+v AS (SELECT p.rec_id, c.value, c.seq FROM p JOIN dc c ON c.key = p.key AND c.seq < p.seen
+      QUALIFY row_number() OVER (PARTITION BY p.rec_id
+              ORDER BY c.seq DESC, c.log_partition DESC, c.log_offset DESC) = 1)
+SELECT p.rec_id, p.seq, p.key,
+       CASE WHEN v.value IS NOT NULL THEN 'Purchase-leftjoin=' || p.value || ',UserInfo=[' || v.value || ']'
+            ELSE 'Purchase=' || p.value || ',UserInfo=null' END AS value,
+       CASE WHEN v.value IS NOT NULL THEN v.seq END AS profile_seq
+FROM p LEFT JOIN v USING (rec_id)"""
 
 
 def _final_table(spark, data_dir):
