@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins at run
 # time (broadcast of a side whose measured size is small, splitting of skewed
-# partitions), and all day and hour boundaries are UTC.
+# partitions); a stored table is taken to be three times its compressed file
+# size when the planner decides on a broadcast before any run-time figure
+# exists; session times are UTC.
 RECOMMENDED_CONF = {
+    "spark.sql.sources.fileCompressionFactor": "3.0",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
