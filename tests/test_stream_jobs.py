@@ -99,6 +99,12 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
                       f"{out}/live_state", f"{out}/live", f"{out}/ck_live", compact_every=2)
         S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES),
                          _final_table(spark, odd), f"{out}/outputs", f"{out}/ck_outputs")
+        S.enrich_current(logs.read_stream(spark, folder, logs.PURCHASES),
+                         lambda: S.current_table(spark, f"{out}/updates", f"{out}/snapshots"),
+                         f"{out}/current", f"{out}/ck_current")
+    current = spark.read.parquet(f"{out}/current").drop("b")
+    assert_same(current, odd, f"""SELECT rec_id, seq, key, value FROM
+                ({_live_mode_sql(_cuts(odd, pieces), delivered_changes=False)})""")
     assert_same(S.current_table(spark, f"{out}/updates", f"{out}/snapshots"), odd,
                 LIVE_USER_TABLE_SQL)
     assert_same(S.current_table(spark, f"{out}/updates"), odd, LIVE_USER_TABLE_SQL)
@@ -109,15 +115,15 @@ def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
     assert_same(live, odd, _live_mode_sql(_cuts(odd, pieces)))
 
 
-def _live_mode_sql(cuts):
+def _live_mode_sql(cuts, delivered_changes=True):
     """A purchase delivered in the batch of seq range [c(i-1), c(i)) sees every
-    delivered change of that batch and the ones before it."""
+    (delivered) change of that batch and the ones before it."""
     bound = "CASE " + " ".join(f"WHEN p.seq < {c} THEN {c}" for c in cuts) + \
         " ELSE 9223372036854775807 END"
     return f"""
 WITH dc AS (SELECT * FROM profile_changes
-            QUALIFY row_number() OVER (PARTITION BY rec_id
-                    ORDER BY seq, log_partition, log_offset) = 1),
+            {"QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY seq, log_partition, "
+             "log_offset) = 1" if delivered_changes else ""}),
 dp AS (SELECT * FROM purchase_events
        QUALIFY row_number() OVER (PARTITION BY rec_id
                ORDER BY seq, log_partition, log_offset) = 1),
