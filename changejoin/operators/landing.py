@@ -57,3 +57,11 @@ def as_wire(df: DataFrame) -> DataFrame:
     return df.select("topic", "rec_id", "seq",
                      encode_utf8("key").alias("key"), encode_utf8("value").alias("value"),
                      record_headers("rec_id", "seq").alias("headers"))
+
+
+def as_log(landed: DataFrame, topic: str) -> DataFrame:
+    """Landed records of one topic, without problems, in the log layout
+    (record time as `ts`), so every log job can read them; works on streams."""
+    return (landed.where((F.col("topic") == F.lit(topic)) & F.col("problem").isNull())
+            .select("rec_id", "seq", F.col("record_ts").alias("ts"), "log_partition",
+                    "log_offset", "key", "value"))

@@ -158,3 +158,14 @@ def test_encode_decode_round_trip(spark, sf001):
                       decode_utf8("value_bytes").alias("value"))
     _, want = rows_of_sql(sf001, "SELECT log_partition, log_offset, seq, key, value FROM profile_changes")
     assert sorted(rows_of_spark(back), key=repr) == sorted(want, key=repr)
+
+
+def test_landed_records_feed_the_log_jobs(spark, odd):
+    from changejoin.operators import changelog as cl
+    from changejoin.operators.delivery import first_delivery
+    from changejoin.operators.landing import as_log
+
+    landed = W.land_wire_records(spark, odd)
+    changes = first_delivery(as_log(landed, "user-table"))
+    assert sorted(rows_of_spark(cl.live_table(changes)), key=repr) == \
+        sorted(rows_of_spark(W.wire_live_user_table(spark, odd)), key=repr)
