@@ -11,7 +11,7 @@ from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
-from changejoin.operators.landing import as_wire, land_records
+from changejoin.operators.landing import as_log, as_wire, land_records
 from changejoin.operators.sequence import bucket_plan
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.sinks import publish, write_table
@@ -215,6 +215,21 @@ def land_wire_stream(wire: DataFrame, out_dir: str, checkpoint: str, **kw):
                         partition_by=["dest"], **kw)
 
 
+LANDED_SCHEMA = ("topic STRING, log_partition INT, log_offset BIGINT, record_ts TIMESTAMP, "
+                 "key STRING, value STRING, rec_id BIGINT, seq BIGINT, problem STRING, dest STRING")
+
+
+def landed_log_stream(spark: SparkSession, landed_dir: str, topic: str) -> DataFrame:
+    """The records `land_wire_stream` landed for `topic`, read as a log stream.
+
+    The landing folder is read at its root, so the file sink's commit log
+    decides which files exist and a half-written batch is never seen; the
+    destination is a partition column, so other topics' files are skipped.
+    """
+    landed = spark.readStream.schema(LANDED_SCHEMA).parquet(landed_dir)
+    return as_log(landed.where(F.col("dest") == F.lit(topic)), topic)
+
+
 def _tagged(changes: DataFrame, purchases: DataFrame) -> DataFrame:
     """Both logs as one stream; `side` 0 marks changes, 1 purchases."""
     return (changes.withColumn("side", F.lit(0))

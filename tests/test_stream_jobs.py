@@ -207,3 +207,22 @@ def test_batch_retried_after_failure_between_sinks(spark, odd, monkeypatch):
     S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES), table,
                      f"{out}/outputs", f"{out}/ck")
     assert_same(S.read_outputs(spark, f"{out}/outputs"), odd, ENRICH_PURCHASES_BATCH_SQL)
+
+
+def test_enrichment_streamed_from_raw_records(spark, odd):
+    """Raw records land as a stream; the landed purchases stream into the
+    enrichment job against the table of the landed changelog."""
+    from changejoin.operators.delivery import first_delivery
+    from changejoin.operators.landing import as_log
+    from changejoin.plans.wire_jobs import enrich_from_wire
+
+    out = tempfile.mkdtemp(prefix="changejoin-out-")
+    S.land_wire_stream(logs.read_stream(spark, odd, logs.WIRE, schema=logs.WIRE_SCHEMA),
+                       f"{out}/landed", f"{out}/ck_land")
+    landed = spark.read.parquet(f"{out}/landed")
+    table = cl.live_table(first_delivery(as_log(landed, logs.USER_TOPIC)))
+    S.enrich_outputs(S.landed_log_stream(spark, f"{out}/landed", logs.PURCHASE_TOPIC), table,
+                     f"{out}/outputs", f"{out}/ck_enrich")
+    left = S.read_outputs(spark, f"{out}/outputs").where("sink = 'left'").drop("sink")
+    assert sorted(rows_of_spark(left), key=repr) == \
+        sorted(rows_of_spark(enrich_from_wire(spark, odd)), key=repr)
