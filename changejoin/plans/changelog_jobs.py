@@ -51,6 +51,50 @@ QUALIFY row_number() OVER (PARTITION BY key
 """
 
 
+TIME_ORDER = ("ts", "seq", "log_partition", "log_offset")
+
+
+def ts_point(df: DataFrame, num: int, den: int, col: str = "ts"):
+    """The instant num/den of the way through the range of `col` (microsecond
+    precision), from one aggregate job; None for an empty table."""
+    micros = F.unix_micros(F.col(col))
+    r = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    if r["lo"] is None:
+        return None
+    return r["lo"] + (r["hi"] - r["lo"]) * num // den
+
+
+def user_table_at_time(spark: SparkSession, data_dir: str, at_micros: int | None = None
+                       ) -> DataFrame:
+    """The live table as a reader going by create time saw it at an instant.
+
+    Per key, the delivered change with the latest create time not after the
+    instant wins (ties by seq and broker position), and keys whose winner is
+    a delete are absent. This is the table the send-time join by create time
+    looks a purchase up in, so an audit can ask what any event saw.
+    `at_micros` (microseconds since the epoch, UTC) defaults to the middle of
+    the changelog's create-time range. Columns: key, profile, seq, ts.
+    """
+    changes = delivered_changes(spark, data_dir)
+    if at_micros is None:
+        at_micros = ts_point(changes, 1, 2)
+        if at_micros is None:
+            at_micros = 0
+    upto = changes.where(F.col("ts") <= F.timestamp_micros(F.lit(at_micros)))
+    last = cl.latest_per_key(upto, order=TIME_ORDER)
+    return (last.where(F.col("value").isNotNull())
+            .select("key", F.col("value").alias("profile"), "seq", "ts"))
+
+
+USER_TABLE_AT_TIME_SQL = "WITH " + DELIVERED_SQL + """,
+cut AS (SELECT make_timestamp(min(epoch_us(ts)) + (max(epoch_us(ts)) - min(epoch_us(ts))) // 2)
+               AS at FROM dck),
+upto AS (SELECT dck.* FROM dck, cut WHERE dck.ts <= cut.at
+         QUALIFY row_number() OVER (PARTITION BY key
+                 ORDER BY ts DESC, seq DESC, log_partition DESC, log_offset DESC) = 1)
+SELECT key, value AS profile, seq, ts FROM upto WHERE value IS NOT NULL"""
+
+
 def read_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyed change labelled 'upsert' or 'delete'."""
     return cl.classify(logs.read_changes(spark, data_dir)).select(
