@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changejoin.config import new_run_dir
 from changejoin.functions.keys import norm_key
+from changejoin.functions.text import left_text
 from changejoin.functions.time import utc_day, utc_hour
 from changejoin.operators import changelog as cl
 from changejoin.operators.enrich import enrich_asof, key_first_changes
@@ -106,6 +107,54 @@ SELECT jp.rec_id, jp.seq, jp.key, jp.value, nx.profile, nx.profile_seq
 FROM jp JOIN nx USING (rec_id)"""
 
 
+def send_time_miss_repair(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Every purchase whose send-time left output said `UserInfo=null` but
+    whose buyer later got a profile, with the first profile sent after it and
+    the left text it would have carried with that profile.
+
+    `miss` says why the purchase found nothing when sent: 'no_profile_yet'
+    (no change of its key before it) or 'deleted' (its key's last change
+    before it was a delete, later undone by an upsert). Two per-key ordered
+    scans: the send-time version forwards in send order, then the first later
+    upsert of the missed purchases backwards (negated seq and broker
+    position), both split into key ranges so a hot buyer stays in bounded
+    pieces. Columns: rec_id, seq, key, value, miss, profile, profile_seq,
+    seq_wait, repaired.
+    """
+    changes = delivered_changes(spark, data_dir)
+    width = order_width(spark, data_dir, (logs.CHANGES, logs.PURCHASES), **kw)
+    sent = enrich_asof(joinable_purchases(spark, data_dir), changes, "key", "left", keyed=True,
+                       **width)
+    missed = (sent.where(F.col("profile_seq").isNull())
+              .select("rec_id", "seq", "key", "value",
+                      F.when(F.col("version_deleted"), F.lit("deleted"))
+                      .otherwise(F.lit("no_profile_yet")).alias("miss"),
+                      # strictly later changes only: -c.seq <= -(p.seq + 1)
+                      (-(F.col("seq") + 1)).alias("_rev")))
+    upserts = changes.where(F.col("value").isNotNull()).select(
+        "key", "value", "seq", (-F.col("seq")).alias("_rev"),
+        (-F.col("log_partition")).alias("_rlp"), (-F.col("log_offset")).alias("_rlo"))
+    later = enrich_asof(missed, upserts, "key", "inner", time="_rev", tiebreak=("_rlp", "_rlo"),
+                        keyed=True, **width)
+    return later.select("rec_id", "seq", "key", "value", "miss", "profile", "profile_seq",
+                        (F.col("profile_seq") - F.col("seq")).alias("seq_wait"),
+                        left_text("value", "profile").alias("repaired"))
+
+
+SEND_TIME_MISS_REPAIR_SQL = "WITH " + ASOF_SQL + """,
+missed AS (SELECT rec_id, seq, key, value,
+                  CASE WHEN vexists THEN 'deleted' ELSE 'no_profile_yet' END AS miss
+           FROM asofv WHERE vvalue IS NULL),
+nx AS (SELECT m.rec_id, c.value AS profile, c.seq AS profile_seq FROM missed m JOIN dck c
+         ON c.key = m.key AND c.seq > m.seq AND c.value IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY m.rec_id
+               ORDER BY c.seq, c.log_partition, c.log_offset) = 1)
+SELECT m.rec_id, m.seq, m.key, m.value, m.miss, nx.profile, nx.profile_seq,
+       nx.profile_seq - m.seq AS seq_wait,
+       'Purchase-leftjoin=' || m.value || ',UserInfo=[' || nx.profile || ']' AS repaired
+FROM missed m JOIN nx USING (rec_id)"""
+
+
 def enrichment_match_summary(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Per UTC day of purchase time: purchases, current-table hits, send-time
     hits and purchases whose key has no change at all."""

@@ -7,6 +7,7 @@ CASES = [
     ("asof_snapshot_disagreement", J.asof_snapshot_disagreement, J.ASOF_SNAPSHOT_DISAGREEMENT_SQL),
     ("missed_purchase_reasons", J.missed_purchase_reasons, J.MISSED_PURCHASE_REASONS_SQL),
     ("late_profile_backfill", J.late_profile_backfill, J.LATE_PROFILE_BACKFILL_SQL),
+    ("send_time_miss_repair", J.send_time_miss_repair, J.SEND_TIME_MISS_REPAIR_SQL),
     ("enrichment_match_summary", J.enrichment_match_summary, J.ENRICHMENT_MATCH_SUMMARY_SQL),
     ("key_variant_report", J.key_variant_report, J.KEY_VARIANT_REPORT_SQL),
     ("asof_miss_reasons", J.asof_miss_reasons, J.ASOF_MISS_REASONS_SQL),
@@ -86,3 +87,17 @@ def test_day_and_hour_are_utc_in_any_session_zone(spark, sf001, job, sql):
         assert_same(job(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+# Small buckets cut every key into many pieces, so the backward scan over
+# negated seq carries its state across bucket borders.
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_miss_repair_in_small_buckets_extends_backfill(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    repair = J.send_time_miss_repair(spark, data_dir, rows_per_bucket=7)
+    assert_same(repair, data_dir, J.SEND_TIME_MISS_REPAIR_SQL)
+    cols = ["rec_id", "seq", "key", "value", "profile", "profile_seq"]
+    before_any = rows_of_spark(repair.where("miss = 'no_profile_yet'").select(*cols))
+    assert sorted(before_any) == sorted(rows_of_spark(J.late_profile_backfill(spark, data_dir)))
+    kinds = {r["miss"] for r in repair.select("miss").distinct().collect()}
+    assert kinds == {"no_profile_yet", "deleted"}
