@@ -56,3 +56,13 @@ def test_lookup_join_is_left_to_the_optimizer(spark, sf001):
     df = enrich_jobs.enrich_left_by_key(spark, sf001)
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
     assert "BroadcastHashJoin" in plan_of(df) or "SortMergeJoin" in plan_of(df)
+
+
+def test_miss_repair_scans_stay_in_key_ranges(spark, sf001):
+    """Both ordered scans of the repair report (forward and backward) run per
+    (key, bucket), and no join of it compares every pair of rows."""
+    plan = plan_of(report_jobs.send_time_miss_repair(spark, sf001, rows_per_bucket=7))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
+    assert len([w for w in windows if "_b" in w]) >= 2, windows
+    assert all(re.fullmatch(r"_k#\d+", w.strip()) or "_b" in w for w in windows)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
