@@ -27,13 +27,30 @@ def as_long(c: Column, kind: str) -> Column:
 
 
 def bucket_plan(df: DataFrame, t: str = "_t",
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[int, int]:
-    """(width, number of buckets) for the BIGINT column `t`; see `bucket_width`."""
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                refine: int = 3) -> tuple[int, int]:
+    """(width, number of buckets) for the BIGINT column `t`; see `bucket_width`.
+
+    The first width spreads the rows evenly over the range of `t`. Rows are
+    rarely spread evenly (a burst of one busy key), so when more than one
+    bucket is needed the width is narrowed up to `refine` times by how much
+    the densest bucket exceeds `rows_per_bucket`: one small aggregate (one
+    row per bucket) each time.
+    """
     r = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi"), F.count(t).alias("n")).first()
     if not r or not r["n"]:
         return 1, 1
     buckets = max(1, math.ceil(r["n"] / rows_per_bucket))
-    return max(1, math.ceil((r["hi"] - r["lo"] + 1) / buckets)), buckets
+    width = max(1, math.ceil((r["hi"] - r["lo"] + 1) / buckets))
+    if buckets == 1:
+        return width, 1
+    for _ in range(refine):
+        densest = (with_bucket(df.select(t), width, t).groupBy("_b").count()
+                   .agg(F.max("count")).first()[0])
+        if densest <= 2 * rows_per_bucket or width == 1:
+            break
+        width = max(1, width * rows_per_bucket // densest)
+    return width, buckets
 
 
 def bucket_width(df: DataFrame, t: str = "_t",

@@ -42,3 +42,26 @@ def test_hot_key_is_split_and_result_is_exact(spark):
     assert sorted(rows_of_spark(split.select(cols))) == sorted(rows_of_spark(whole.select(cols)))
     hot_hits = split.where((F.col("key") == "hot") & F.col("profile_seq").isNotNull()).count()
     assert hot_hits > 0
+
+
+def test_a_burst_of_one_key_is_cut_finer(spark):
+    """A third of the rows belong to one key and fall in the last eighth of
+    the seq range; the width shrinks so its pieces stay near the target."""
+    n, per_bucket = 120_000, 4_000
+    base = spark.range(n).select(
+        F.col("id").alias("rec_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7 * n) + F.col("id"))
+         .otherwise(F.col("id") * 7).alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+         .otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("key"))
+    t = base.select(F.col("seq").alias("_t"))
+
+    def biggest(width):
+        return (with_bucket(base.select("key", F.col("seq").alias("_t")), width)
+                .groupBy("key", "_b").count().agg(F.max("count")).first()[0])
+
+    even_width, _ = bucket_plan(t, "_t", per_bucket, refine=0)
+    width, buckets = bucket_plan(t, "_t", per_bucket)
+    assert buckets >= 20
+    assert biggest(even_width) > 2 * per_bucket
+    assert width < even_width and biggest(width) <= 2 * per_bucket
