@@ -11,7 +11,7 @@ from changejoin.functions.time import utc_day
 from changejoin.operators import changelog as cl
 from changejoin.operators.sequence import key_neighbours
 from changejoin.plans.common import (DELIVERED_SQL, delivered_changes, order_width, seq_point,
-                                     seq_point_sql)
+                                     seq_point_sql, ts_point)
 from changejoin.sources import logs
 from changejoin.sources.sinks import write_and_read, write_version
 
@@ -54,16 +54,6 @@ QUALIFY row_number() OVER (PARTITION BY key
 TIME_ORDER = ("ts", "seq", "log_partition", "log_offset")
 
 
-def ts_point(df: DataFrame, num: int, den: int, col: str = "ts"):
-    """The instant num/den of the way through the range of `col` (microsecond
-    precision), from one aggregate job; None for an empty table."""
-    micros = F.unix_micros(F.col(col))
-    r = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if r["lo"] is None:
-        return None
-    return r["lo"] + (r["hi"] - r["lo"]) * num // den
-
-
 def user_table_at_time(spark: SparkSession, data_dir: str, at_micros: int | None = None
                        ) -> DataFrame:
     """The live table as a reader going by create time saw it at an instant.

@@ -61,6 +61,17 @@ def seq_point(df: DataFrame, num: int, den: int, col: str = "seq") -> int:
     return r["lo"] + (r["hi"] - r["lo"]) * num // den
 
 
+def ts_point(df: DataFrame, num: int, den: int, col: str = "ts") -> int | None:
+    """The instant num/den of the way through the range of the timestamp
+    `col`, in microseconds since the epoch; one aggregate job, None for an
+    empty table."""
+    micros = F.unix_micros(F.col(col))
+    r = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    if r["lo"] is None:
+        return None
+    return r["lo"] + (r["hi"] - r["lo"]) * num // den
+
+
 def seq_point_sql(num: int, den: int, table: str = "profile_changes", col: str = "seq") -> str:
     return f"(SELECT min({col}) + (max({col}) - min({col})) * {num} // {den} FROM {table})"
 
