@@ -3,6 +3,8 @@
 Profile texts, ids and purchase texts are made up for the tests.
 """
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from changejoin.functions.text import inner_text, left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
+from changejoin.plans.report_jobs import send_time_miss_repair
 from changejoin.sources.logs import LOG_SCHEMA
 
 # (seq, input, key, value); input is "c" for a change, "e" for an event.
@@ -96,3 +99,20 @@ def test_rendered_texts(spark):
     inner = enrich(events.withColumn("value", F.lit("u1")), table, "value", "inner").select(
         inner_text("value", "profile").alias("t")).first().t
     assert inner == "Purchase-innerjoin=u1,UserInfo=[First=Ada, Last=Ray, Email=a1@example.com]"
+
+
+def test_demo_misses_are_repaired_by_later_profiles(spark):
+    """The demo's buyer created after its purchase, and a deleted buyer
+    restored later, give repair rows; a buyer who never appears gives none."""
+    restored = DEMO + [(15, "c", "u4", "First=Cy, Tier=gold"), (16, "c", "u4", "First=Cy")]
+    changes, events = _logs(spark, restored)
+    data_dir = tempfile.mkdtemp(prefix="changejoin-golden-")
+    changes.write.parquet(f"{data_dir}/profile_changes.parquet")
+    events.write.parquet(f"{data_dir}/purchase_events.parquet")
+    rows = {r.seq: (r.key, r.miss, r.profile_seq, r.seq_wait, r.repaired)
+            for r in send_time_miss_repair(spark, data_dir).collect()}
+    assert rows == {
+        6: ("u3", "no_profile_yet", 7, 1,
+            "Purchase-leftjoin=Desk (4),UserInfo=[First=Bo, Last=Lin, Handle=bo]"),
+        12: ("u4", "deleted", 15, 3, "Purchase-leftjoin=Atlas (5),UserInfo=[First=Cy, Tier=gold]"),
+    }
