@@ -133,11 +133,23 @@ class CountedBlocks:
         row = self.spark.table(self.totals).where(F.col("block") == SUMMARY).first()
         return tuple(sum(np.frombuffer(b, "<i8") for b in row["totals"]).tolist()) if row else (0, 0)
 
-    def map(self, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Apply `work` to every block and the totals of its n-grams."""
+    def map(self, work: Callable[..., pa.RecordBatch], schema: str, keep_block: bool = False,
+            wanted: DataFrame | None = None) -> DataFrame:
+        """Apply `work` to every block and the totals of its n-grams.
+
+        With `wanted` (block, and an array `wanted`), only to the blocks it
+        names, and with that array as a further argument. `keep_block` adds
+        the block of each row to the result.
+        """
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for content, totals in zip(*batch.columns):
-                    yield work(unpack_block(content.as_py()), np.frombuffer(b"".join(totals.as_py()), "<u4"))
+                for block, content, totals, *more in zip(*batch.columns):
+                    out = work(unpack_block(content.as_py()), np.frombuffer(b"".join(totals.as_py()), "<u4"), *(m.values for m in more))
+                    if keep_block:
+                        out = out.append_column("block", pa.array([block.as_py()] * len(out), pa.int64()))
+                    yield out
         both = self.spark.table(self.blocks).join(self.spark.table(self.totals).hint("merge"), "block")
-        return both.select("content", "totals").mapInArrow(each, schema)
+        columns = ["block", "content", "totals"]
+        if wanted is not None:
+            both, columns = both.join(wanted.hint("merge"), "block"), [*columns, "wanted"]
+        return both.select(*columns).mapInArrow(each, schema + ", block long" * keep_block)

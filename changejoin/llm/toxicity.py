@@ -95,24 +95,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
-def toxicity_scores(spark: SparkSession, docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000,
+def toxicity_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
                     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Score every whole text of `docs` from 0 to 1; higher means more likely toxic.
 
-    `labelled` has texts and labels (1 toxic, 0 not; null labels are left out).
-    The models learn from at most about `max_labelled` of them, chosen by a
-    hash of the text; every fourth of those fits the curve only. Equal texts
+    `labels` has ids of `docs` and labels (1 toxic, 0 not; null labels are left
+    out). The models learn from at most about `max_labelled` of these rows,
+    chosen by a hash; a quarter of them fits the curve only. Equal texts
     count once. Null and empty texts get the score of a text without evidence.
     Without labelled texts of both kinds, every score is 0.
     """
     run = new_run_dir(spark, "toxicity")
     text = lambda c: F.lower(F.coalesce(F.col(c), F.lit("")))
-    known = labelled.select(text(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).where("toxic IS NOT NULL")
+    known = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).where("toxic IS NOT NULL")
     share = min(1.0, max_labelled / max(1, known.count()))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = write_and_read(spark, known.withColumn("place", place).where(F.col("place") < int(share * 1_000_000))
-                            .dropDuplicates(["text"]), f"{run}/sample")
-    learn, fit = sample.where("place % 4 <> 3"), sample.where("place % 4 = 3")
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Small by the bound above, so the texts stay where they are.
+    sample = write_and_read(spark, docs.select(F.col(id_col).alias("id"), text(text_col).alias("text")).join(F.broadcast(chosen), "id")
+                            .groupBy("text").agg(F.max("toxic").alias("toxic"))
+                            .withColumn("place", F.pmod(F.xxhash64("text"), F.lit(4))), f"{run}/sample")
+    learn, fit = sample.where("place <> 3"), sample.where("place = 3")
 
     counts = write_and_read(spark, learn.select("text", "toxic").mapInArrow(_count, "key long, toxic long, ordinary long")
                             .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
