@@ -13,13 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _start(ts, length: int) -> Column:
+    """Where the stretch of `length` microseconds that holds an instant begins; whole numbers only."""
+    micros = F.unix_micros(_col(ts))
+    return micros - F.pmod(micros, F.lit(length))
+
+
 def utc_day(ts) -> Column:
     """The UTC calendar day of an instant."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.call_function(
+        "div", _start(ts, MICROS_PER_DAY), F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts) -> Column:
     """The start of the UTC hour holding an instant."""
-    return F.timestamp_micros(
-        F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(_start(ts, MICROS_PER_HOUR))

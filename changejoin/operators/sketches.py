@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +47,18 @@ def _misra_gries(capacity: int, key: str):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int = 4000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int | None = None) -> DataFrame:
     """Keys holding at least `share` of the non-null rows, with estimated counts.
 
     One pass over the data builds a mergeable Misra-Gries summary per
     partition; the summaries are summed by key. Estimates are lower bounds,
     short by at most N / (capacity + 1) in total, so reporting keys whose
     estimate reaches 3/4 of `share` lists every key at `share` or more and
-    no key under half of it. Columns: key, estimate (DOUBLE).
+    no key under half of it, as long as there are four counters for each key
+    that could reach `share`; that many is the default. Columns: key, estimate
+    (DOUBLE).
     """
+    capacity = capacity or max(4000, math.ceil(4 / share))
     schema = T.StructType([T.StructField("key", T.StringType()),
                            T.StructField("n", T.LongType())])
     summaries = df.select(F.col(key).alias("key")).mapInPandas(

@@ -82,18 +82,17 @@ def read_stream(spark: SparkSession, folder: str, name: str | None = None,
 
     The file source starts from the earliest file and its checkpoint records
     which files were consumed, so a restart resumes after them. `name`
-    restricts the stream to files named `<name>.parquet` or `<name>-*.parquet`
-    in the folder, which lets one folder hold several logs.
+    restricts the stream to what is named `<name>.parquet` or
+    `<name>-*.parquet` in the folder, single files and folders of part files
+    alike, which lets one folder hold several logs.
     """
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}{{,-*}}.parquet" if name else folder)
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topics: str,
+def read_broker_stream(spark: SparkSession, servers: str, topics: str,
                       starting_offsets: str = "earliest") -> DataFrame:
     """Read broker topics as a stream of raw records in the wire layout.
 

@@ -61,7 +61,9 @@ def publish(df: DataFrame, path: str, topic_col: str = "topic", key_col: str = "
     retries add no copy, and `path` names the servers.
     """
     if fmt == "kafka":
-        (df.selectExpr(f"{topic_col} AS topic", f"{key_col} AS key", "value",
+        # A key's records stay in one task, in order, and so reach its partition in order.
+        (df.repartition(topic_col, key_col).sortWithinPartitions(topic_col, key_col, order_col)
+         .selectExpr(f"{topic_col} AS topic", f"{key_col} AS key", "value",
                        *(["headers"] if "headers" in df.columns else []))
          .write.format("kafka")
          .option("kafka.bootstrap.servers", path)

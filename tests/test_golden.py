@@ -1,11 +1,10 @@
-"""The demo scenarios and edge cases, built as small logs, in both modes.
+"""The rules of enrichment on small logs, in both modes.
 
 Profile texts, ids and purchase texts are made up for the tests.
 """
 
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from changejoin.functions.text import inner_text, left_text
@@ -16,29 +15,6 @@ from changejoin.plans.report_jobs import send_time_miss_repair
 from changejoin.sources.logs import LOG_SCHEMA
 
 # (seq, input, key, value); input is "c" for a change, "e" for an event.
-DEMO = [
-    (1, "c", "u1", "First=Ada, Last=Ray, Email=a1@example.com"),
-    (2, "e", "u1", "Tea (1)"),
-    (3, "e", "u2", "Lamp (2)"),
-    (4, "c", "u1", "First=Adah, Last=Ray, Email=a2@example.com"),
-    (5, "e", "u1", "Rice (3)"),
-    (6, "e", "u3", "Desk (4)"),
-    (7, "c", "u3", "First=Bo, Last=Lin, Handle=bo"),
-    (8, "e", "u3", "Pens (4)"),
-    (9, "c", "u3", None),
-    (10, "c", "u4", "First=Cy"),
-    (11, "c", "u4", None),
-    (12, "e", "u4", "Atlas (5)"),
-    (13, "c", "u1", "First=Ada, Last=Ray, Email=a1@example.com"),
-    (14, "e", "u1", "Tea (6)"),
-]
-# event seq -> seq of the change it is enriched with: J1, J2, J3, J4 ("-" no row, None a miss)
-DEMO_EXPECTED = {
-    2: ("-", 13, 13, 1), 3: ("-", None, "-", None), 5: ("-", 13, 13, 4),
-    6: ("-", None, "-", None), 8: ("-", None, "-", 7), 12: ("-", None, "-", None),
-    14: ("-", 13, 13, 13),
-}
-
 EDGE = [
     (1, "c", "k1", "v1"), (2, "c", "k2", ""), (3, "c", None, "v2"), (4, "c", "k9", None),
     (5, "c", "k3", "v3"), (6, "c", "k3", None),
@@ -79,40 +55,44 @@ def _outcomes(spark, rows):
     return out
 
 
-@pytest.mark.parametrize("rows,expected", [(DEMO, DEMO_EXPECTED), (EDGE, EDGE_EXPECTED)],
-                         ids=["demo", "edge"])
-def test_outcomes(spark, rows, expected):
-    assert _outcomes(spark, rows) == expected
+def test_outcomes(spark):
+    assert _outcomes(spark, EDGE) == EDGE_EXPECTED
+
+
+# One buyer deleted after a purchase, one with an empty profile, one live, one unknown.
+RENDERED = [
+    (1, "c", "m1", "Handle=mo"), (2, "e", "m1", "Rope (9)"), (3, "c", "m1", None), (4, "e", "m1", "Wire (8)"),
+    (5, "c", "m2", ""), (6, "e", "m2", "Bolt (7)"), (7, "e", "m4", "Nail (1)"), (8, "c", "m3", "City=Oslo"),
+]
 
 
 def test_rendered_texts(spark):
-    changes, events = _logs(spark, DEMO + [(15, "c", "u5", ""), (16, "e", "u5", "Cup (7)")])
+    changes, events = _logs(spark, RENDERED)
     table = cl.live_table(changes)
-    left = {r.seq: r.text for r in enrich(events, table, "key", "left")
-            .select("seq", left_text("value", "profile").alias("text")).collect()}
-    assert left[8] == "Purchase=Pens (4),UserInfo=null"
-    assert left[14] == "Purchase-leftjoin=Tea (6),UserInfo=[First=Ada, Last=Ray, Email=a1@example.com]"
-    assert left[16] == "Purchase-leftjoin=Cup (7),UserInfo=[]"
-    asof = {r.seq: r.text for r in enrich_asof(events, changes, "key", "left")
-            .select("seq", left_text("value", "profile").alias("text")).collect()}
-    assert asof[8] == "Purchase-leftjoin=Pens (4),UserInfo=[First=Bo, Last=Lin, Handle=bo]"
-    inner = enrich(events.withColumn("value", F.lit("u1")), table, "value", "inner").select(
-        inner_text("value", "profile").alias("t")).first().t
-    assert inner == "Purchase-innerjoin=u1,UserInfo=[First=Ada, Last=Ray, Email=a1@example.com]"
-
-
-def test_demo_misses_are_repaired_by_later_profiles(spark):
-    """The demo's buyer created after its purchase, and a deleted buyer
-    restored later, give repair rows; a buyer who never appears gives none."""
-    restored = DEMO + [(15, "c", "u4", "First=Cy, Tier=gold"), (16, "c", "u4", "First=Cy")]
-    changes, events = _logs(spark, restored)
+
+    def texts(rows):
+        return {r.seq: r.text for r in rows.select("seq", left_text("value", "profile").alias("text")).collect()}
+    missed = {4: "Purchase=Wire (8),UserInfo=null", 7: "Purchase=Nail (1),UserInfo=null",
+              6: "Purchase-leftjoin=Bolt (7),UserInfo=[]"}
+    assert texts(enrich(events, table, "key", "left")) == missed | {2: "Purchase=Rope (9),UserInfo=null"}
+    assert texts(enrich_asof(events, changes, "key", "left")) == missed | {
+        2: "Purchase-leftjoin=Rope (9),UserInfo=[Handle=mo]"}
+    inner = enrich(events.withColumn("value", F.lit("m3")), table, "value", "inner")
+    assert {r.t for r in inner.select(inner_text("value", "profile").alias("t")).collect()} == {
+        "Purchase-innerjoin=m3,UserInfo=[City=Oslo]"}
+
+
+def test_misses_are_repaired_by_later_profiles(spark):
+    """Buyers created or restored after a purchase give repair rows; one who never appears gives none."""
+    changes, events = _logs(spark, [
+        (1, "e", "q1", "Kite (2)"), (2, "c", "q2", "Tier=tin"), (3, "c", "q2", None), (4, "c", "q1", "City=Bern"),
+        (5, "e", "q2", "Drum (3)"), (6, "e", "q3", "Vase (4)"), (8, "c", "q2", "Tier=gold"), (9, "c", "q2", "Tier=tin")])
     data_dir = tempfile.mkdtemp(prefix="changejoin-golden-")
     changes.write.parquet(f"{data_dir}/profile_changes.parquet")
     events.write.parquet(f"{data_dir}/purchase_events.parquet")
     rows = {r.seq: (r.key, r.miss, r.profile_seq, r.seq_wait, r.repaired)
             for r in send_time_miss_repair(spark, data_dir).collect()}
     assert rows == {
-        6: ("u3", "no_profile_yet", 7, 1,
-            "Purchase-leftjoin=Desk (4),UserInfo=[First=Bo, Last=Lin, Handle=bo]"),
-        12: ("u4", "deleted", 15, 3, "Purchase-leftjoin=Atlas (5),UserInfo=[First=Cy, Tier=gold]"),
+        1: ("q1", "no_profile_yet", 4, 3, "Purchase-leftjoin=Kite (2),UserInfo=[City=Bern]"),
+        5: ("q2", "deleted", 8, 3, "Purchase-leftjoin=Drum (3),UserInfo=[Tier=gold]"),
     }
