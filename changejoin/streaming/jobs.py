@@ -16,7 +16,7 @@ from changejoin.operators.sequence import bucket_plan
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.sinks import publish, write_table
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
-from changejoin.streaming.runner import (batch_path, previous_batch, run_foreach_batch,
+from changejoin.streaming.runner import (batch_path, finished_batches, previous_batch, run_foreach_batch,
                                          run_to_files)
 
 LOG_COLS = ["rec_id", "seq", "ts", "log_partition", "log_offset", "key", "value"]
@@ -91,14 +91,18 @@ def maintain_table(changes: DataFrame, updates_dir: str, checkpoint: str,
 
 def _key_state(spark: SparkSession, updates_dir: str, snapshot_dir: str | None,
                through: int = NEWEST) -> DataFrame:
-    """Last change per key (tombstones kept) from the newest snapshot taken at
-    or before batch `through` and the updates after it, up to `through`."""
-    snap = previous_batch(spark, snapshot_dir, through + 1) if snapshot_dir else None
+    """Last change per key (tombstones kept) after batch `through`: the newest
+    finished snapshot of an earlier batch, and the finished updates since.
+
+    A snapshot of `through` itself is never the base, as it may be the one
+    that is being written again."""
+    snap = previous_batch(spark, snapshot_dir, through) if snapshot_dir else None
     base = (spark.read.parquet(batch_path(snapshot_dir, snap)) if snap is not None
             else spark.createDataFrame([], KEY_STATE))
     after = -1 if snap is None else snap
-    ups = (spark.read.parquet(updates_dir)
-           .where((F.col("b") > F.lit(after)) & (F.col("b") <= F.lit(through))).drop("b"))
+    since = [b for b in finished_batches(spark, updates_dir) if after < b <= through]
+    ups = (spark.read.schema(KEY_STATE).parquet(*[batch_path(updates_dir, b) for b in since]) if since
+           else spark.createDataFrame([], KEY_STATE))
     return cl.latest_per_key(base.unionByName(ups), payload=("value",))
 
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -51,14 +49,17 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/b={batch_id:012d}"
 
 
-def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
-    """Id of the newest batch folder below `base` older than `batch_id`.
+def finished_batches(spark: SparkSession, base: str) -> list[int]:
+    """Ids of the batch folders below `base` that were written to the end, in order.
 
-    Batch folders are named `b=<id>`, so Spark reads `base` with `b` as a
-    partition column and the ids come from the folder listing.
+    A folder gets its success marker last and loses it first when it is
+    written again, so one that a crash left half-written isn't listed.
     """
-    try:
-        found = spark.read.parquet(base).where(F.col("b") < F.lit(batch_id)).agg(F.max("b")).first()
-    except AnalysisException:
-        return None
-    return None if found is None else found[0]
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/b=*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(int(f.getPath().getParent().getName()[2:]) for f in found or [])
+
+
+def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
+    """Id of the newest finished batch folder below `base` older than `batch_id`."""
+    return max((b for b in finished_batches(spark, base) if b < batch_id), default=None)
