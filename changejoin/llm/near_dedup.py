@@ -60,7 +60,9 @@ class Shingles:
             grams.append(found)
             rows.append(np.repeat(np.arange(first, last), np.diff(ends)))
         gram, row = np.concatenate(grams), np.concatenate(rows)
-        order = np.lexsort((gram, row))
+        # One sort by text and then shingle: the bits that number the texts go first.
+        bits = max(1, len(block).bit_length())
+        order = np.argsort(row.astype(np.uint64) << np.uint64(64 - bits) | gram >> np.uint64(bits))
         gram, row = gram[order], row[order]
         new = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (row[1:] != row[:-1]))) if len(gram) else np.zeros(0, int)
         self.times = np.diff(np.append(new, len(gram)))
