@@ -11,8 +11,11 @@ Copies come in groups of thousands, so buckets aren't expanded into pairs:
 * texts with the same shingles are one candidate;
 * the members of a small bucket are all compared;
 * in a larger one, each is compared with two of them, its pivots. One is the
-  smallest id, the other differs from band to band, so over its bands a text
-  meets many different members of its group.
+  smallest id, the other differs from band to band. This ties most of a group
+  together with few comparisons;
+* then those outside the main class of their bucket meet all its members of
+  other classes, block by block. Coarse histograms of the shingles bound the
+  similarity from above, so only pairs that may be links leave a block.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ _BETA = _random.uniform(0, 1, 1 << 16).astype(np.float32)
 _SEEDS = _random.integers(1, 1 << 63, BANDS, np.uint64)
 #: Buckets up to this size are compared in full.
 SMALL_BUCKET = 8
+#: Texts in a block of a larger one, and bins of the histograms that are compared there.
+BLOCK_TEXTS, BINS = 500, 256
 #: Shingles sampled at a time, few enough to stay in a processor's cache.
 SAMPLED = 60_000
 
@@ -127,10 +132,14 @@ def _sets(power: int, n_docs: int):
         weight = s.weights(totals, n_docs)
         rows = np.flatnonzero(pc.is_in(block.column("id"), wanted).to_numpy(zero_copy_only=False))
         spans = [(s.bounds[r], s.bounds[r + 1]) for r in rows]
+        bins = (s.gram >> np.uint64(16)).astype(int) % BINS
         return pa.RecordBatch.from_arrays(
             [block.column("id").take(pa.array(rows)),
              pa.array([(s.gram[a:b] >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for a, b in spans], pa.binary()),
-             pa.array([weight[a:b].astype("<f2").tobytes() for a, b in spans], pa.binary())], ["id", "keys", "weights"])
+             pa.array([weight[a:b].astype("<f4").tobytes() for a, b in spans], pa.binary()),
+             pa.array([np.bincount(bins[a:b], weight[a:b], BINS).astype("<f4").tobytes() for a, b in spans], pa.binary()),
+             pa.array([weight[a:b].sum(dtype=float) for a, b in spans], pa.float64())],
+            ["id", "keys", "weights", "histogram", "weight"])
     return pack
 
 
@@ -141,7 +150,7 @@ def weighted_jaccard(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
         out[:, :6] = np.frombuffer(keys, np.uint8).reshape(-1, 6)
         return out.view("<u8").ravel()
     x, y = unpack(a[0]), unpack(b[0])
-    u, v = np.frombuffer(a[1], "<f2").astype(float), np.frombuffer(b[1], "<f2").astype(float)
+    u, v = np.frombuffer(a[1], "<f4").astype(float), np.frombuffer(b[1], "<f4").astype(float)
     at = np.minimum(np.searchsorted(x, y), len(x) - 1)
     shared = x[at] == y
     both = np.minimum(u[at[shared]], v[shared]).sum()
@@ -155,6 +164,52 @@ def _compare(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
+def _possible_links(threshold: float):
+    """Pairs of two blocks, of different classes, whose histograms allow for a link."""
+    def unpack(texts: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        histograms = np.frombuffer(b"".join(texts.field("histogram").to_pylist()), "<f4").reshape(-1, BINS)
+        return texts.field("id"), texts.field("class_id").to_numpy(zero_copy_only=False), histograms
+
+    def search(batches):
+        for batch in batches:
+            for xs, ys in zip(*batch.columns):
+                (x_ids, x_class, x_bins), (y_ids, y_class, y_bins) = unpack(xs.values), unpack(ys.values)
+                y_weight = y_bins.sum(1)
+                for i, bins in enumerate(x_bins):
+                    shared = np.minimum(y_bins, bins).sum(1)
+                    # A little below the threshold, as sums of single precision are rounded.
+                    may = shared >= (threshold - 1e-3) * (y_weight + bins.sum() - shared)
+                    found = pa.array(np.flatnonzero(may & (y_class != x_class[i])))
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([x_ids.take(pa.array([i] * len(found))), y_ids.take(found)], ["x", "y"])
+    return search
+
+
+def _pairs_across_classes(large: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (x, y) that share a large bucket, aren't in one class yet and may be similar enough.
+
+    Only the texts outside the largest class of a bucket look for partners.
+    Similar texts have similar weights, so blocks hold texts of one level of
+    weight and meet those of the same and the neighbouring levels.
+    """
+    texts = (large.select("bucket", "n", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("class_id", F.coalesce("component", "id")))
+    main = (texts.groupBy("bucket", "class_id").agg(F.count("*").alias("size"))
+            .groupBy("bucket").agg(F.max_by("class_id", "size").alias("main"), F.count("*").alias("classes"))
+            .where("classes > 1"))
+    level = F.floor(F.log("weight") / float(np.log(1.001 / threshold)))
+    slot = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_TEXTS))
+    blocks = (texts.join(main, "bucket").join(sets.select("id", "weight", "histogram"), "id")
+              .groupBy("bucket", level.alias("level"), slot.alias("slot"), (F.col("class_id") != F.col("main")).alias("outside"))
+              .agg(F.collect_list(F.struct("id", "class_id", "histogram")).alias("texts")))
+    kind = large.schema["id"].dataType.simpleString()
+    met = blocks.where("outside").alias("x").join(blocks.alias("y"), F.expr(
+        "x.bucket = y.bucket AND abs(x.level - y.level) <= 1 AND "
+        "(NOT y.outside OR struct(x.level, x.slot) <= struct(y.level, y.slot))"))
+    return met.select(F.col("x.texts").alias("xs"), F.col("y.texts").alias("ys")).mapInArrow(
+        _possible_links(threshold), f"x {kind}, y {kind}")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-duplicates of every document.
@@ -181,18 +236,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     members = write_and_read(spark, members.join(shared, "bucket"), f"{run}/members")
     small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
     pairs = (small.alias("x").join(small.alias("y"), F.expr("x.bucket = y.bucket AND x.id < y.id")).select("x.id", "y.id")
-             .union(large.select("pivot", "id")).union(large.select("other", "id")).toDF("x", "y").where("x <> y")
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+             .union(large.select("pivot", "id")).union(large.select("other", "id")).toDF("x", "y"))
 
     wanted = members.groupBy("block").agg(F.collect_set("id").alias("wanted"))
-    sets = write_and_read(spark, counted.map(_sets(counted.power, n_docs), f"id {kind}, keys binary, weights binary",
-                                             wanted=wanted), f"{run}/sets")
-
+    sets = write_and_read(spark, counted.map(
+        _sets(counted.power, n_docs), f"id {kind}, keys binary, weights binary, histogram binary, weight double", wanted=wanted), f"{run}/sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("keys").alias(f"k{c}"), F.col("weights").alias(f"w{c}")) for c in "ab")
-    compared = (pairs.join(right, "b").join(left, "a").select("a", "b", "ka", "wa", "kb", "wb")
-                .mapInArrow(_compare, f"a {kind}, b {kind}, similarity double"))
-    links = write_and_read(spark, compared.where(F.col("similarity") >= threshold).select("a", "b"), f"{run}/links")
-    classes = components(spark, links, f"{run}/components")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        once = pairs.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        compared = (once.join(right, "b").join(left, "a").select("a", "b", "ka", "wa", "kb", "wb")
+                    .mapInArrow(_compare, f"a {kind}, b {kind}, similarity double"))
+        return write_and_read(spark, compared.where(F.col("similarity") >= threshold).select("a", "b"), f"{run}/{name}")
+
+    classes = components(spark, links(pairs, "links"), f"{run}/first-classes")
+    more = links(_pairs_across_classes(large, classes, sets, threshold), "more-links")
+    classes = components(spark, classes.toDF("a", "b").union(more), f"{run}/components")
     of_same = (stands.select("same", F.col("id").alias("node")).join(classes, "node", "left")
                .select("same", F.coalesce("component", "node").alias("class_id")))
     found = write_and_read(spark, signed.select("id", "same").join(of_same, "same").select("id", "class_id"), f"{run}/found")
