@@ -45,6 +45,9 @@ _random = np.random.default_rng(11)
 _R = _random.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_random.gamma(2, 1, 1 << 16)).astype(np.float32)
 _BETA = _random.uniform(0, 1, 1 << 16).astype(np.float32)
+#: The part of a key that doesn't depend on the weight. Raised so that all keys are
+#: positive: the bits of positive floats order as the numbers do.
+_FIXED = _LOG_C + _R * (_BETA - 1) + np.float32(64)
 _SEEDS = _random.integers(1, 1 << 63, BANDS, np.uint64)
 #: Buckets up to this size are compared in full.
 SMALL_BUCKET = 8
@@ -91,14 +94,17 @@ def sample_bands(gram: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np
     out, log_weight = np.zeros((len(starts), BANDS), np.uint64), np.log(weight)
     for band in range(BANDS):
         draws, seed = mix(gram ^ _SEEDS[band]), np.zeros(len(starts), np.uint64)
+        name = (draws >> np.uint64(8)).astype(np.uint32)
         for row in range(ROWS):
-            at = (draws >> np.uint64(16 * row)).astype(np.uint16)
-            r, beta = _R[at], _BETA[at]
-            level = np.floor(log_weight / r + beta)
-            key = (_LOG_C[at] - r * (level - beta + 1)).view(np.uint32)
-            key = np.where(key >> 31, ~key, key | np.uint32(1 << 31))  # orders as the numbers do
+            at = (draws >> np.uint64(16 * row)).astype(np.uint16).astype(np.intp)
+            r = _R.take(at)
+            level = log_weight / r
+            level += _BETA.take(at)
+            np.floor(level, out=level)
+            r *= level
+            key = (_FIXED.take(at) - r).view(np.uint32)
             # The smallest key wins; the shingle and its level are what two texts must share.
-            who = (draws >> np.uint64(8)).astype(np.uint32) ^ (level.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1))
+            who = name ^ (level.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1))
             won = np.minimum.reduceat(key.astype(np.uint64) << np.uint64(32) | who, starts)
             seed = mix(seed ^ (won & np.uint64(0xFFFFFFFF)) + np.uint64(row + 1))
         out[:, band] = seed + np.uint64(band)
