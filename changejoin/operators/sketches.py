@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changejoin.config import new_run_dir
+from changejoin.sources.sinks import write_and_read
+
 
 def approx_distinct(df: DataFrame, col: str, group: str | None = None,
                     rsd: float = 0.01) -> DataFrame:
@@ -51,7 +54,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int | None =
     """Keys holding at least `share` of the non-null rows, with estimated counts.
 
     One pass over the data builds a mergeable Misra-Gries summary per
-    partition; the summaries are summed by key. Estimates are lower bounds,
+    partition; the summaries are summed by key and stored, as both the counts
+    and their total are read from them. Estimates are lower bounds,
     short by at most N / (capacity + 1) in total, so reporting keys whose
     estimate reaches 3/4 of `share` lists every key at `share` or more and
     no key under half of it, as long as there are four counters for each key
@@ -63,7 +67,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, capacity: int | None =
                            T.StructField("n", T.LongType())])
     summaries = df.select(F.col(key).alias("key")).mapInPandas(
         _misra_gries(capacity, "key"), schema)
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"))
+    merged = write_and_read(df.sparkSession, summaries.groupBy("key").agg(F.sum("n").alias("n")),
+                            new_run_dir(df.sparkSession, "heavy-hitters"))
     total: Column = merged.where(F.col("key").isNull()).select("n").scalar()
     return (merged.where(F.col("key").isNotNull() & (F.col("n") >= total * F.lit(share * 0.75)))
             .select("key", F.col("n").cast("double").alias("estimate")))

@@ -101,3 +101,8 @@ def test_miss_repair_in_small_buckets_extends_backfill(spark, request, which):
     assert sorted(before_any) == sorted(rows_of_spark(J.late_profile_backfill(spark, data_dir)))
     kinds = {r["miss"] for r in repair.select("miss").distinct().collect()}
     assert kinds == {"no_profile_yet", "deleted"}
+
+
+def test_heavy_hitters_read_the_log_once(spark, odd):
+    plan = J.approx_heavy_buyers(spark, odd)._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan and "purchase_events" not in plan
