@@ -9,12 +9,12 @@ between distant ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -29,6 +29,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 UNDETERMINED = "und"
+LANGUAGE = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 DIMENSIONS = 4096
 
 
@@ -99,17 +100,18 @@ class FamilyTree:
         return lang, score
 
 
-def _predict(tree: FamilyTree):
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+def _judge(tree: FamilyTree):
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            found = [pa.array([], LANGUAGE)]
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
-                lang, score = tree.predict(_features(part.column(1)))
-                empty = pc.equal(pc.binary_length(part.column(1)), 0).to_numpy(zero_copy_only=False)
+                lang, score = tree.predict(_features(part))
+                empty = pc.equal(pc.binary_length(part), 0).to_numpy(zero_copy_only=False)
                 lang[empty], score[empty] = UNDETERMINED, 0
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lang, pa.string()), pa.array(score)],
-                                                 ["id", "lang_pred", "score"])
-    return predict
+                found.append(pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], fields=list(LANGUAGE)))
+            yield pa.concat_arrays(found)
+    return judge
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +122,19 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(x, pa.binary())], ["lang", "x"])
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame, per_language: int = 500,
-                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The language of every whole text of `docs`: id, lang_pred and score (0 to 1).
+def language_classifier(spark: SparkSession, labelled: DataFrame, per_language: int = 500,
+                        text_col: str = "text", lang_col: str = "lang") -> Callable[[Column], Column]:
+    """Train the machines; returns a function from a column of texts to one of (lang_pred, score).
 
-    The machines learn from `per_language` texts of each language in
-    `labelled`, chosen by a hash of the text; null languages are left out. A
-    text that is null or has no letter is `und` with score 0, as is every text
-    if nothing is labelled. Ids and labels take no part in a prediction.
+    They learn from `per_language` texts of each language in `labelled`,
+    chosen by a hash of the text; null languages are left out. A text that is
+    null or has no letter is `und` with score 0, as is every text if nothing
+    is labelled.
     """
     run = new_run_dir(spark, "language-id")
-    letter = F.col("text").rlike(r"\p{L}")
-    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL").where(letter)
+    has_letter = lambda text: text.rlike(r"\p{L}")
+    known = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+             .where("lang IS NOT NULL").where(has_letter(F.col("text"))))
     # Places first, without the texts: only the chosen ones are moved.
     place = known.select("lang", F.xxhash64("text").alias("place")).distinct()
     limits = (place.groupBy("lang").agg(F.count("*").alias("n")).collect())
@@ -144,13 +147,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
                             .where(F.col("n") <= per_language).select("lang", "text"), f"{run}/sample")
     rows = sample.mapInArrow(_describe, "lang string, x binary").toPandas().sort_values(["lang", "x"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     if rows.empty:
-        return texts.select(F.col("id").alias(id_col), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return lambda text: F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(len(rows), DIMENSIONS).astype(np.float32)
-    tree = FamilyTree(x, rows["lang"].to_numpy(object))
+    judge = F.arrow_udf(_judge(FamilyTree(x, rows["lang"].to_numpy(object))), "lang_pred string, score double")
     # Texts without letters are emptied first: empty ones come back as undetermined.
-    judged = texts.withColumn("text", F.when(letter, F.col("text")).otherwise("")).mapInArrow(
-        _predict(tree), f"id {kind}, lang_pred string, score double")
-    return judged.select(F.col("id").alias(id_col), "lang_pred", "score")
+    return lambda text: judge(F.when(has_letter(text), text).otherwise(""))
+
+
+def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame, per_language: int = 500,
+                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The language of every whole text of `docs`: id, lang_pred and score (0 to 1).
+
+    See `language_classifier` for what it learns from and how odd texts are
+    treated. Ids and labels take no part in a prediction.
+    """
+    classify = language_classifier(spark, labelled, per_language, text_col, lang_col)
+    return docs.select(F.col(id_col), classify(F.col(text_col)).alias("found")).select(id_col, "found.*")
