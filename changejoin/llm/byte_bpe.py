@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changejoin.llm.text_arrays import returns_memory
+
 #: The split pattern that rank files of this kind are made for; \s as Unicode has it.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Longer pieces are merged one by one with a heap, which takes n log n steps.
@@ -165,7 +167,7 @@ def _encoder(ranks: dict[bytes, int]):
             bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
             texts = ids.join(distinct.indices.to_numpy(), bounds.astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["id", "ids"])
-    return encode
+    return returns_memory(encode)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
@@ -195,7 +197,7 @@ def _decoder(ranks: dict[bytes, int]):
             texts = pieces.join(np.frombuffer(b"".join(ids), "<u4"), bounds)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["id", "n_tokens", "ids", "bytes"])
-    return decode
+    return returns_memory(decode)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

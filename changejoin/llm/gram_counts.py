@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changejoin.config import new_run_dir
-from changejoin.llm.text_arrays import slices
+from changejoin.llm.text_arrays import returns_memory, slices
 
 #: Text in one block; text whose n-grams one counting partition gets, on average.
 BLOCK_BYTES, PART_BYTES = 4_000_000, 12_000_000
@@ -78,7 +78,7 @@ def _send(grams: Callable, power: int):
                     [pa.array(range(1 << power), pa.int32()), pa.array([block] * (1 << power), pa.int64()),
                      pa.array([packed[a:b].tobytes() for a, b in spans], pa.binary()),
                      pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "block", "keys", "counts"])
-    return send
+    return returns_memory(send)
 
 
 def _total(table: pa.Table) -> pa.Table:
@@ -113,7 +113,7 @@ class CountedBlocks:
     def __init__(self, spark: SparkSession, columns: DataFrame, grams: Callable, name: str):
         run, self.spark = new_run_dir(spark, name), spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.blocks = self._store(columns.mapInArrow(_blocks, "block long, bytes long, content binary"), f"{run}/blocks")
+        self.blocks = self._store(columns.mapInArrow(returns_memory(_blocks), "block long, bytes long, content binary"), f"{run}/blocks")
         size = spark.table(self.blocks).agg(F.sum("bytes")).first()[0] or 0
         self.power = max(0, int(np.ceil(np.log2(max(1, size / PART_BYTES)))))
         answers = (spark.table(self.blocks).select("block", "content")
@@ -152,4 +152,4 @@ class CountedBlocks:
         columns = ["block", "content", "totals"]
         if wanted is not None:
             both, columns = both.join(wanted.hint("merge"), "block"), [*columns, "wanted"]
-        return both.select(*columns).mapInArrow(each, schema + ", block long" * keep_block)
+        return both.select(*columns).mapInArrow(returns_memory(each), schema + ", block long" * keep_block)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from changejoin.config import new_run_dir
 from changejoin.llm.components import components
 from changejoin.llm.gram_counts import CountedBlocks, distinct
-from changejoin.llm.text_arrays import Words, mix, ngrams, slices
+from changejoin.llm.text_arrays import Words, mix, ngrams, returns_memory, slices
 from changejoin.sources.sinks import write_and_read
 
 SHINGLE_WORDS = 5
@@ -188,7 +188,7 @@ def _possible_links(threshold: float):
                     found = pa.array(np.flatnonzero(may & (y_class != x_class[i])))
                     if len(found):
                         yield pa.RecordBatch.from_arrays([x_ids.take(pa.array([i] * len(found))), y_ids.take(found)], ["x", "y"])
-    return search
+    return returns_memory(search)
 
 
 def _pairs_across_classes(large: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -252,7 +252,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     def links(pairs: DataFrame, name: str) -> DataFrame:
         once = pairs.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         compared = (once.join(right, "b").join(left, "a").select("a", "b", "ka", "wa", "kb", "wb")
-                    .mapInArrow(_compare, f"a {kind}, b {kind}, similarity double"))
+                    .mapInArrow(returns_memory(_compare), f"a {kind}, b {kind}, similarity double"))
         return write_and_read(spark, compared.where(F.col("similarity") >= threshold).select("a", "b"), f"{run}/{name}")
 
     classes = components(spark, links(pairs, "links"), f"{run}/first-classes")

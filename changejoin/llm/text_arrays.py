@@ -7,7 +7,8 @@ numpy over it, instead of a Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,21 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
+def returns_memory(work: Callable) -> Callable:
+    """`work` on Arrow batches, then freed memory goes back to the system.
+
+    Python workers are used again by later tasks; without this, each would
+    keep as much memory as its hungriest task ever took.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it, others don't
+        if trim:
+            trim(0)
+    return task
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; distinct values stay distinct."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
