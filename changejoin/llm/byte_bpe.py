@@ -30,7 +30,7 @@ PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 #: Longer pieces are merged one by one with a heap, which takes n log n steps.
 SHORT_PIECE = 48
 #: Pieces or ids that are put together at a time, to bound memory.
-SLICE = 1_000_000
+SLICE = 200_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
