@@ -122,6 +122,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(x, pa.binary())], ["lang", "x"])
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def language_classifier(spark: SparkSession, labelled: DataFrame, per_language: int = 500,
                         text_col: str = "text", lang_col: str = "lang") -> Callable[[Column], Column]:
     """Train the machines; returns a function from a column of texts to one of (lang_pred, score).
@@ -132,7 +136,6 @@ def language_classifier(spark: SparkSession, labelled: DataFrame, per_language:
     is labelled.
     """
     run = new_run_dir(spark, "language-id")
-    has_letter = lambda text: text.rlike(r"\p{L}")
     known = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
              .where("lang IS NOT NULL").where(has_letter(F.col("text"))))
     # Places first, without the texts: only the chosen ones are moved.
