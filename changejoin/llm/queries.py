@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changejoin.config import new_run_dir
-from changejoin.llm import (byte_bpe, decontaminate, digest_index, kd_shards, language_id, near_dedup, ngram_lm,
-                            personal_data, toxicity, warc_bundles)
+from changejoin.llm import (byte_bpe, decontaminate, digest_index, fill_middle, impact_search, kd_shards, language_id,
+                            near_dedup, ngram_lm, personal_data, toxicity, warc_bundles)
 
 SHARDS = 40
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -101,3 +101,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc_bundles.read_archives(spark, path).select(
         F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind),
         "bundle", "frame_offset", "frame_bytes", "record_offset", "record_bytes")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, and digests of the text made and taken apart again."""
+    cut = fill_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of the highest inner product with every twentieth one, over components in steps of 1/64."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id", impact_search.scaled_components(F.col("embedding")).alias("vector"))
+    return impact_search.top_k(spark, vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
