@@ -28,8 +28,10 @@ from changejoin.llm.text_arrays import returns_memory
 from changejoin.sources.sinks import write_and_read
 
 INDEX_ROWS, QUERY_ROWS = 16_384, 256
-#: Scoring so small a part of a block exactly is cheaper than narrowing it down further.
+#: So small a part of a block is scored exactly rather than narrowed down further; segments that
+#: add less than so small a part of the best one are left to exact scoring, too.
 SMALL_PART = 1 / 64
+SMALL_GAIN = 1 / 256
 
 BLOCK_SCHEMA = "ids binary, width int, kind string, vectors binary, postings binary"
 
@@ -70,17 +72,26 @@ class ImpactBlock:
         self.ids, self.vectors, self.postings = ids, vectors, postings
         largest = max(int(vectors.max()), -1 - int(vectors.min()))
         self.step = max(0, largest.bit_length() - 7)  # impacts are components without so many low bits
-        impacts = np.take_along_axis(vectors.T, postings.astype(np.int64), axis=1) >> self.step
+        impacts = np.take_along_axis(vectors.T, postings.astype(np.intp), axis=1) >> self.step
         self.impacts = (impacts.astype(np.int16) + 128).astype(np.uint8)
         # The vectors with impact i in dimension d are postings[d, segments[d, i]:segments[d, i + 1]].
         self.segments = np.stack([np.searchsorted(row, np.arange(257)) for row in self.impacts])
         self.largest = largest + 1
+        self._copies = {}
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products, in floating point where that is exact as well and faster."""
+        most = int(np.abs(query).max(initial=0)) * self.largest * len(query)
+        kind = np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
+        if kind not in self._copies:
+            self._copies[kind] = self.vectors.astype(kind)
+        return (self._copies[kind][rows] @ query.astype(kind)).astype(np.int64)
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of all vectors that can be among the query's k best, its own aside."""
         others = self.ids != query_id
         members = self._possible(query, k, others)
-        scores = self.vectors[members].astype(np.int64) @ query
+        scores = self.scores(members, query)
         if len(members) > k:
             edge = np.partition(scores, len(scores) - k)[len(scores) - k]
             members, scores = members[scores >= edge], scores[scores >= edge]
@@ -98,12 +109,14 @@ class ImpactBlock:
         held = np.diff(self.segments[used], axis=1) > 0
         best = np.where(held, gains, np.iinfo(np.int64).min).max(axis=1)
         # Sums and, in their low bits, the number of dimensions added up.
-        sums, added = np.zeros(len(self.ids), np.int64), (gains << low_bits) + 1
+        kind = np.int32 if most < 1 << 31 else np.int64
+        sums, added = np.zeros(len(self.ids), kind), ((gains << low_bits) + 1).astype(kind)
         rising = weights > 0  # gains grow with the impact, so segments are taken from the end
         starts, ends = np.zeros(len(used), np.int64), np.full(len(used), len(self.ids))
         edge, floor = int(best.max()) + 1, np.iinfo(np.int64).min
+        least = max(0, int(edge * SMALL_GAIN))
         while True:
-            edge = max(0, edge // 4)
+            edge = max(least, edge // 8)
             fits = (gains >= edge).sum(axis=1)
             reached = self.segments[used, np.where(rising, 256 - fits, fits)]
             for j in np.flatnonzero(np.where(rising, reached < ends, reached > starts)):
@@ -112,13 +125,13 @@ class ImpactBlock:
             starts, ends = np.where(rising, starts, reached), np.where(rising, reached, ends)
             # A dimension not yet added up gives less than `edge`, or its best segment if that is less.
             opened = best >= edge
-            missing = int(opened.sum()) - (sums & (1 << low_bits) - 1)
-            bound = (sums >> low_bits) + missing * (edge - 1) + int(best[~opened].sum())
+            bound = (sums >> low_bits).astype(np.int64) + int(best[~opened].sum())
+            bound += (int(opened.sum()) - (sums & (1 << low_bits) - 1)).astype(np.int64) * (edge - 1)
             bound[~others] = np.iinfo(np.int64).min
             top = np.argpartition(bound, len(bound) - k)[len(bound) - k:]
-            floor = max(floor, int((self.vectors[top].astype(np.int64) @ query).min()))
+            floor = max(floor, int(self.scores(top, query).min()))
             members = np.flatnonzero(bound >= floor)
-            if edge == 0 or len(members) <= max(k, SMALL_PART * len(self.ids)):
+            if edge == least or len(members) <= max(k, SMALL_PART * len(self.ids)):
                 return members
 
 
@@ -176,8 +189,14 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int =
 
     known, parts = blocks(vectors, "index", index_rows)
     asked, _ = blocks(queries, "queries", query_rows)
-    pairs = (asked.select(F.col("queries").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-             .join(known.withColumnRenamed("index", "known"), "part").select("known", "asked"))
+    # With fewer index blocks than cores, groups of query blocks get copies of them.
+    groups = -(-2 * spark.sparkContext.defaultParallelism // parts)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    known = known.select("part", every(groups).alias("group"), F.col("index").alias("known"))
+    asked = asked.select(every(parts).alias("part"), (F.col("part") % groups).alias("group"), F.col("queries").alias("asked"))
+    # Blocks are small and their work is not, so they aren't put together by size.
+    pairs = (asked.repartition(2 * parts * groups, "part", "group")
+             .join(known.repartition(2 * parts * groups, "part", "group"), ["part", "group"]).select("known", "asked"))
     found = pairs.mapInArrow(returns_memory(_search(k)), "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
