@@ -35,3 +35,26 @@ def left_text(event_value, profile, matched=None) -> Column:
     return (F.when(hit, F.concat(F.lit(LEFT_PREFIX), _col(event_value), F.lit(INFO_OPEN),
                                  _col(profile), F.lit(INFO_CLOSE)))
             .otherwise(F.concat(F.lit(MISS_PREFIX), _col(event_value), F.lit(MISS_SUFFIX))))
+
+
+def parse_text(value) -> Column:
+    """Take a rendered output text apart again: purchase, profile and matched.
+
+    In a hit the purchase ends before the first opening of the profile's
+    brackets and the profile is everything up to the final bracket; in a miss
+    the purchase ends before the final part that says so. Both may hold any
+    characters, brackets and line breaks included, and aren't trimmed. All
+    three fields are NULL for NULL and for a text in none of the forms.
+    """
+    v = _col(value)
+    opened = F.instr(v, INFO_OPEN)
+    start = F.when(v.startswith(INNER_PREFIX), len(INNER_PREFIX)).when(v.startswith(LEFT_PREFIX), len(LEFT_PREFIX))
+    hit = start.isNotNull() & (opened > 0) & v.endswith(INFO_CLOSE)
+    miss = v.startswith(MISS_PREFIX) & v.endswith(MISS_SUFFIX)
+    hit_end = opened + len(INFO_OPEN)
+    return F.struct(
+        F.when(hit, v.substr(start + 1, opened - start - 1))
+        .when(miss, v.substr(F.lit(len(MISS_PREFIX) + 1), F.length(v) - len(MISS_PREFIX) - len(MISS_SUFFIX)))
+        .alias("purchase"),
+        F.when(hit, v.substr(hit_end, F.length(v) - len(INFO_CLOSE) - hit_end + 1)).alias("profile"),
+        F.when(hit, True).when(miss, False).alias("matched"))

@@ -122,7 +122,7 @@ def compact_changelog(spark: SparkSession, data_dir: str, horizon: int | None =
     if horizon is None:
         horizon = seq_point(changes, 1, 2)
     base = out_dir or new_run_dir(spark, "compacted_changelog")
-    return write_version(spark, cl.compact(changes, horizon), base, 1)
+    return write_version(spark, cl.compact(changes, horizon), base)
 
 
 COMPACT_CHANGELOG_SQL = f"""
@@ -138,17 +138,17 @@ def merge_change_batch(spark: SparkSession, data_dir: str, as_of: int | None = N
                        out_dir: str | None = None) -> DataFrame:
     """Upsert job: a stored table as of `as_of`, merged with the later changes.
 
-    Version 0 of the stored table holds the live table of the delivered
-    changes with seq <= `as_of`; the changes after it are merged into
-    version 1, which replaces it for readers.
+    The stored table at `out_dir` first holds the live table of the delivered
+    changes with seq <= `as_of`. The changes after it are merged into its next
+    version, which becomes the current one for readers once it is complete.
     """
     changes = delivered_changes(spark, data_dir)
     if as_of is None:
         as_of = seq_point(logs.read_changes(spark, data_dir), 1, 2)
     base = out_dir or new_run_dir(spark, "user_table")
-    stored = write_version(spark, cl.table_as_of(changes, as_of), base, 0)
+    stored = write_version(spark, cl.table_as_of(changes, as_of), base)
     batch = changes.where(F.col("seq") > F.lit(as_of))
-    return write_version(spark, cl.merge_batch(stored, batch), base, 1)
+    return write_version(spark, cl.merge_batch(stored, batch), base)
 
 
 MERGE_CHANGE_BATCH_SQL = "WITH " + DELIVERED_SQL + "SELECT key, profile, seq FROM dlive"
@@ -179,7 +179,7 @@ def fold_change_batches(spark: SparkSession, data_dir: str, cuts: list[int] | No
             cond = cond & (F.col("seq") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("seq") <= F.lit(hi))
-        table = write_version(spark, cl.merge_batch(table, changes.where(cond)), base, i)
+        table = write_version(spark, cl.merge_batch(table, changes.where(cond)), base)
         steps.append(table.select(F.lit(i).alias("step"), "key", "profile", "seq"))
     out = steps[0]
     for s in steps[1:]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from changejoin.plans import (changelog_jobs, delivery_jobs, enrich_jobs, report_jobs, stream_jobs,
-                              wire_jobs)
+from changejoin.plans import (changelog_jobs, delivery_jobs, enrich_jobs, output_jobs, report_jobs,
+                              stream_jobs, wire_jobs)
 
-MODULES = (changelog_jobs, delivery_jobs, enrich_jobs, report_jobs, stream_jobs, wire_jobs)
+MODULES = (changelog_jobs, delivery_jobs, enrich_jobs, output_jobs, report_jobs, stream_jobs, wire_jobs)
 
 
 def jobs() -> dict[str, Callable]:

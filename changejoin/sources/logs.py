@@ -40,10 +40,22 @@ WIRE_SCHEMA = T.StructType([
     T.StructField("headers", HEADER_TYPE),
 ])
 
+# The output topics of the enrichment job as stored records: `sink` names the output.
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("rec_id", T.LongType()),
+    T.StructField("sink", T.StringType()),
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+OUTPUT_ID = ["sink", "log_partition", "log_offset"]
+
 CHANGES = "profile_changes"
 PURCHASES = "purchase_events"
 ORDER_REFS = "order_refs"
 WIRE = "wire_records"
+OUTPUT = "stored_output"
 
 # Topic names of the two inputs on the broker.
 USER_TOPIC = "user-table"
@@ -75,6 +87,12 @@ def read_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WIRE_SCHEMA).parquet(table_path(data_dir, WIRE))
 
 
+def read_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored output records, each once: equal positions are copies of one record."""
+    return (spark.read.schema(OUTPUT_SCHEMA).parquet(table_path(data_dir, OUTPUT))
+            .dropDuplicates(OUTPUT_ID))
+
+
 def read_stream(spark: SparkSession, folder: str, name: str | None = None,
                 schema: T.StructType = LOG_SCHEMA,
                 max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changejoin.sources.notes import notes, put_note
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (or re-write) a table folder."""
@@ -35,14 +37,31 @@ def version_path(base: str, version: int) -> str:
     return f"{base}/v={version:06d}"
 
 
-def write_version(spark: SparkSession, df: DataFrame, base: str, version: int) -> DataFrame:
-    """Store `df` as version `version` of the table at `base`; return it read back.
+def current_version(spark: SparkSession, base: str) -> int | None:
+    """Number of the current version of the table at `base`, None if it has none."""
+    return max((int(n) for n in notes(spark, f"{base}/_versions")), default=None)
+
+
+def read_current(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of a versioned table."""
+    version = current_version(spark, base)
+    if version is None:
+        raise FileNotFoundError(f"no finished version of a table in {base}")
+    return spark.read.parquet(version_path(base, version))
+
+
+def write_version(spark: SparkSession, df: DataFrame, base: str) -> DataFrame:
+    """Store `df` as the next version of the table at `base`; return it read back.
 
-    Readers take the version they need; an older version stays readable while
-    a newer one is written, which an in-place overwrite of one folder would
-    not allow.
+    `df` may read the current version. That one stays readable until the new
+    one is complete and a note, written last, makes it the current one, so
+    readers and a job that is repeated after a crash never see half a table.
     """
-    return write_and_read(spark, df, version_path(base, version))
+    version = current_version(spark, base)
+    version = 0 if version is None else version + 1
+    stored = write_and_read(spark, df, version_path(base, version))
+    put_note(spark, f"{base}/_versions", f"{version:06d}")
+    return stored
 
 
 def publish(df: DataFrame, path: str, topic_col: str = "topic", key_col: str = "key",

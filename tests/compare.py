@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["profile_changes", "purchase_events", "order_refs", "wire_records"]
+TABLES = ["profile_changes", "purchase_events", "order_refs", "wire_records", "stored_output"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
