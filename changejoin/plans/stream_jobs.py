@@ -2,9 +2,9 @@
 
 Each reads its inputs as streams from `data_dir` (files `<name>.parquet`),
 runs until everything available is consumed, and returns what its sinks
-hold, read back. Outputs and checkpoints go to a fresh folder below the
-cluster's shared folder; running the same job again on that checkpoint
-resumes after the consumed input.
+hold, read back. Outputs and checkpoints go to `work_dir`: running a job again
+with the same one resumes after the consumed input and adds only what is new.
+By default it is a fresh folder below the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -20,130 +20,130 @@ from changejoin.plans.common import ASOF_SQL, DELIVERED_SQL, delivered_changes
 from changejoin.plans.enrich_jobs import (ENRICH_ASOF_INNER_SQL, ENRICH_PURCHASES_BATCH_SQL,
                                           LEFT_SINK_ROWS_SQL)
 from changejoin.sources import logs
-from changejoin.sources.sinks import write_and_read
+from changejoin.sources.sinks import write_version
 from changejoin.streaming import jobs as S
 
 
-# Fold the streamed table updates into a snapshot every this many batches.
-COMPACT_EVERY = 8
-
-
 def _stream(spark: SparkSession, data_dir: str, name: str, schema=logs.LOG_SCHEMA) -> DataFrame:
     return logs.read_stream(spark, data_dir, name, schema=schema)
 
 
 def _static_table(spark: SparkSession, table: DataFrame, base: str) -> DataFrame:
-    """Store the lookup table before a stream starts; the stream joins the stored copy."""
-    return write_and_read(spark, table, f"{base}/table")
+    """Store the lookup table before a stream starts; the stream joins the stored copy.
+    A job that is resumed takes the table anew."""
+    return write_version(spark, table, f"{base}/table")
 
 
-def read_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_purchase_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The purchase log read as a stream from its earliest record, with an
     explicit schema, landed unchanged: every row once."""
-    base = new_run_dir(spark, "purchase_stream")
+    base = work_dir or new_run_dir(spark, "purchase_stream")
     S.copy_stream(_stream(spark, data_dir, logs.PURCHASES), f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema(logs.LOG_SCHEMA).parquet(f"{base}/out")
 
 
-def dedupe_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_purchase_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The purchase stream with redelivered copies removed: each record id once."""
-    base = new_run_dir(spark, "deduped_purchases")
+    base = work_dir or new_run_dir(spark, "deduped_purchases")
     S.dedupe_stream(_stream(spark, data_dir, logs.PURCHASES), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select(*logs.LOG_COLUMNS)
 
 
-def maintain_user_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_user_table_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The user table kept current from the changelog stream; its final state."""
-    base = new_run_dir(spark, "user_table_stream")
-    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/updates", f"{base}/checkpoint",
-                     snapshot_dir=f"{base}/snapshots", compact_every=COMPACT_EVERY)
-    return S.current_table(spark, f"{base}/updates", f"{base}/snapshots")
+    base = work_dir or new_run_dir(spark, "user_table_stream")
+    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/users", f"{base}/checkpoint")
+    return S.current_table(spark, f"{base}/users")
 
 
-def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One purchase stream feeding both joins (inner by value, left by key)
     against the table of the whole changelog, fixed at start; two sinks."""
-    base = new_run_dir(spark, "fan_out")
+    base = work_dir or new_run_dir(spark, "fan_out")
     table = _static_table(spark, cl.live_table(logs.read_changes(spark, data_dir)), base)
     S.enrich_outputs(_stream(spark, data_dir, logs.PURCHASES), table, f"{base}/out",
                      f"{base}/checkpoint")
     return S.read_outputs(spark, f"{base}/out").select("sink", "rec_id", "key", "value")
 
 
-def enrich_purchases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_purchases_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole job as a restartable stream: the table built from the whole
     (delivered) changelog at start, purchases enriched twice, two sinks."""
-    base = new_run_dir(spark, "enrich_stream")
+    base = work_dir or new_run_dir(spark, "enrich_stream")
     table = _static_table(spark, cl.live_table(delivered_changes(spark, data_dir)), base)
     S.enrich_outputs(_stream(spark, data_dir, logs.PURCHASES), table, f"{base}/out",
                      f"{base}/checkpoint")
     return S.read_outputs(spark, f"{base}/out")
 
 
-def enrich_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_stream_current(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Purchases enriched against the table as it stands when each batch runs:
     the changelog stream maintains the table, the purchase stream re-reads
     it every batch."""
-    base = new_run_dir(spark, "enrich_current")
-    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/updates",
-                     f"{base}/checkpoint_table", snapshot_dir=f"{base}/snapshots",
-                     compact_every=COMPACT_EVERY)
+    base = work_dir or new_run_dir(spark, "enrich_current")
+    S.maintain_table(_stream(spark, data_dir, logs.CHANGES), f"{base}/users", f"{base}/checkpoint_table")
     S.enrich_current(_stream(spark, data_dir, logs.PURCHASES),
-                     lambda: S.current_table(spark, f"{base}/updates", f"{base}/snapshots"),
+                     lambda: S.current_table(spark, f"{base}/users"),
                      f"{base}/out", f"{base}/checkpoint_enrich")
     return spark.read.parquet(f"{base}/out").select("rec_id", "seq", "key", "value")
 
 
-def enrich_orders_stream_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_orders_stream_by_value(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Order events as a stream, each joined (inner) to the profile of the
     user its value names, from the table fixed at start."""
-    base = new_run_dir(spark, "orders_by_value")
+    base = work_dir or new_run_dir(spark, "orders_by_value")
     table = _static_table(spark, cl.live_table(logs.read_changes(spark, data_dir)), base)
     S.enrich_by_value_stream(_stream(spark, data_dir, logs.ORDER_REFS), table, f"{base}/out",
                              f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("rec_id", "key", "value", "profile")
 
 
-def _ordered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    base = new_run_dir(spark, name)
-    S.enrich_ordered(_stream(spark, data_dir, logs.CHANGES), _stream(spark, data_dir, logs.PURCHASES),
-                     f"{base}/state", f"{base}/out", f"{base}/checkpoint")
+def _ordered(spark: SparkSession, data_dir: str, base: str, logs_ended: bool) -> DataFrame:
+    job = S.SendTimeEnrichment(spark, f"{base}/state", f"{base}/out")
+    job.run(_stream(spark, data_dir, logs.CHANGES), _stream(spark, data_dir, logs.PURCHASES), f"{base}/checkpoint")
+    if logs_ended:
+        job.finish()
     return spark.read.parquet(f"{base}/out").drop("b")
 
 
-def enrich_ordered_stream_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_ordered_stream_inner(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                logs_ended: bool = True) -> DataFrame:
     """Streaming send-time enrichment keeping purchases whose buyer had a live
-    profile when they were sent."""
-    return (_ordered(spark, data_dir, "ordered_inner").where(F.col("profile_seq").isNotNull())
+    profile when they were sent. With `logs_ended` false, purchases that the
+    changelog hasn't passed yet are held for the next run."""
+    base = work_dir or new_run_dir(spark, "ordered_inner")
+    return (_ordered(spark, data_dir, base, logs_ended).where(F.col("profile_seq").isNotNull())
             .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
 
 
-def enrich_purchases_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming send-time enrichment of every purchase, rendered as left text."""
-    return _ordered(spark, data_dir, "ordered_left").select(
+def enrich_purchases_ordered_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                    logs_ended: bool = True) -> DataFrame:
+    """Streaming send-time enrichment of every purchase, rendered as left text;
+    `logs_ended` as in `enrich_ordered_stream_inner`."""
+    return _ordered(spark, data_dir, work_dir or new_run_dir(spark, "ordered_left"), logs_ended).select(
         "rec_id", "seq", "key", left_text("value", "profile").alias("value"), "profile_seq")
 
 
-def enrich_purchases_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_purchases_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The job as it runs live: per batch, changes applied first, then that
     batch's purchases enriched against the table as it then stands."""
-    base = new_run_dir(spark, "enrich_live")
+    base = work_dir or new_run_dir(spark, "enrich_live")
     S.enrich_live(_stream(spark, data_dir, logs.CHANGES), _stream(spark, data_dir, logs.PURCHASES),
                   f"{base}/state", f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("rec_id", "seq", "key", "value", "profile_seq")
 
 
-def land_wire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_wire_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raw broker records landed continuously per destination, restartable."""
-    base = new_run_dir(spark, "wire_stream")
+    base = work_dir or new_run_dir(spark, "wire_stream")
     S.land_wire_stream(_stream(spark, data_dir, logs.WIRE, schema=logs.WIRE_SCHEMA),
                        f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select(LANDED)
 
 
-def write_enriched_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_enriched_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The left output appended from a purchase stream to a folder, read back."""
-    base = new_run_dir(spark, "left_sink")
+    base = work_dir or new_run_dir(spark, "left_sink")
     table = _static_table(spark, cl.live_table(logs.read_changes(spark, data_dir)), base)
     S.left_output_stream(_stream(spark, data_dir, logs.PURCHASES), table, f"{base}/out",
                          f"{base}/checkpoint")

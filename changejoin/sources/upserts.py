@@ -24,12 +24,14 @@ class UpsertTable:
 
     `schema` lists all columns, in the order returned. `parts` is fixed when the
     table is first written and read back afterwards; by default it is the
-    session's number of shuffle partitions.
+    session's number of shuffle partitions. With `history` all rows stay, not
+    only the last of each key; they must differ in `order`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: tuple[str, ...],
-                 parts: int | None = None):
+                 parts: int | None = None, history: bool = False):
         self.spark, self.path, self.schema, self.key, self.order = spark, path, schema, key, order
+        self.history = history
         self.parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def versions(self) -> list[int]:
@@ -60,6 +62,8 @@ class UpsertTable:
                 .parquet(*(f"{self.path}/layer={name}" for name in parts_of)).where(live).drop("layer"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.history:
+            return rows
         keys = [self.key, "part"]
         rest = [c for c in rows.columns if c not in keys and c not in self.order]
         last = F.max(F.struct(*self.order, *rest)).alias("_last")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,29 +10,31 @@ from pyspark.sql import functions as F
 
 from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
-from changejoin.operators.delivery import first_delivery
+from changejoin.operators.delivery import LOG_ORDER, first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.operators.landing import as_log, as_wire, land_records
 from changejoin.operators.sequence import bucket_plan
 from changejoin.plans.enrich_jobs import render_outputs
+from changejoin.sources.logs import LOG_COLUMNS as LOG_COLS
+from changejoin.sources.logs import LOG_SCHEMA
+from changejoin.sources.notes import notes, put_note, read_note
 from changejoin.sources.sinks import publish, write_table
+from changejoin.sources.upserts import UpsertTable
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
-from changejoin.streaming.runner import (batch_path, finished_batches, previous_batch, run_foreach_batch,
-                                         run_to_files)
+from changejoin.streaming.runner import batch_path, run_foreach_batch, run_to_files
 
-LOG_COLS = ["rec_id", "seq", "ts", "log_partition", "log_offset", "key", "value"]
 
-
-def _landed_batch(batch: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
+def _landed_batch(spark: SparkSession, batch: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
     """Store the records a micro-batch delivers and return them read back.
 
-    The stored batch is a durable cut of the lineage: the joins that follow
-    read files, not a re-run of the micro-batch, and run with adaptive
-    execution like any batch query. A retried batch overwrites its folder.
+    The stored batch is a durable cut of the lineage. It is read through the
+    job's own session, as a micro-batch's session plans without adaptive
+    execution: the joins that follow are planned by measured sizes, and a hot
+    buyer is split. A retried batch overwrites its folder.
     """
     path = batch_path(folder, batch_id)
     write_table(new_deliveries(batch, columns), path)
-    return batch.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _delivered_dir(checkpoint: str) -> str:
@@ -62,61 +65,29 @@ def dedupe_stream(stream: DataFrame, out_dir: str, checkpoint: str, retention: s
     return run_foreach_batch(updates, write_new, checkpoint, output_mode="update", **kw)
 
 
-KEY_STATE = "key STRING, seq BIGINT, log_partition INT, log_offset BIGINT, value STRING"
-NEWEST = 1 << 62
-
-
-def maintain_table(changes: DataFrame, updates_dir: str, checkpoint: str,
-                   snapshot_dir: str | None = None, compact_every: int = 0, **kw):
-    """Keep the user table current from a changelog stream.
-
-    A streaming aggregate keeps the last change per key (tombstones too, so a
-    late older change cannot revive a deleted key); each batch writes the
-    keys it changed, tombstones included, under its batch id. With
-    `snapshot_dir` and `compact_every` = n, every n-th batch also folds all
-    updates so far into a snapshot, so readers of the current table read one
-    snapshot and the few updates after it instead of every update ever made.
-    """
-    spark = changes.sparkSession
-    last = (changes.where(F.col("key").isNotNull()).groupBy("key")
-            .agg(F.max(F.struct("seq", "log_partition", "log_offset", "value")).alias("_last")))
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.select("key", "_last.*"), batch_path(updates_dir, batch_id))
-        if snapshot_dir and compact_every and (batch_id + 1) % compact_every == 0:
-            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
-
-    return run_foreach_batch(last, write_updates, checkpoint, output_mode="update", **kw)
+CHANGE = "key STRING, seq BIGINT, log_partition INT, log_offset BIGINT, value STRING"
+CHANGE_COLS = [c.split()[0] for c in CHANGE.split(", ")]
 
 
-def _key_state(spark: SparkSession, updates_dir: str, snapshot_dir: str | None,
-               through: int = NEWEST) -> DataFrame:
-    """Last change per key (tombstones kept) after batch `through`: the newest
-    finished snapshot of an earlier batch, and the finished updates since.
+def key_state(spark: SparkSession, state_dir: str) -> UpsertTable:
+    """The stored last change of every key, deletes kept so that a late older
+    change can't revive a deleted key."""
+    return UpsertTable(spark, state_dir, CHANGE, "key", LOG_ORDER)
 
-    A snapshot of `through` itself is never the base, as it may be the one
-    that is being written again."""
-    snap = previous_batch(spark, snapshot_dir, through) if snapshot_dir else None
-    base = (spark.read.parquet(batch_path(snapshot_dir, snap)) if snap is not None
-            else spark.createDataFrame([], KEY_STATE))
-    after = -1 if snap is None else snap
-    since = [b for b in finished_batches(spark, updates_dir) if after < b <= through]
-    ups = (spark.read.schema(KEY_STATE).parquet(*[batch_path(updates_dir, b) for b in since]) if since
-           else spark.createDataFrame([], KEY_STATE))
-    return cl.latest_per_key(base.unionByName(ups), payload=("value",))
 
+def maintain_table(changes: DataFrame, state_dir: str, checkpoint: str, **kw):
+    """Keep the user table current from a changelog stream.
 
-def compact_updates(spark: SparkSession, updates_dir: str, snapshot_dir: str, batch_id: int) -> None:
-    """Store the key state after batch `batch_id` as a snapshot under that id."""
-    write_table(_key_state(spark, updates_dir, snapshot_dir, batch_id),
-                batch_path(snapshot_dir, batch_id))
+    Each batch puts its changes into the stored key state (see `key_state`),
+    which rewrites only what it touches; the stream itself keeps no state.
+    """
+    state = key_state(changes.sparkSession, state_dir)
+    return run_foreach_batch(changes.select(CHANGE_COLS), state.upsert, checkpoint, **kw)
 
 
-def current_table(spark: SparkSession, updates_dir: str,
-                  snapshot_dir: str | None = None) -> DataFrame:
-    """The live table from the stored snapshot and updates: last change per
-    key, deleted keys removed."""
-    return cl.live_table(_key_state(spark, updates_dir, snapshot_dir))
+def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The live table as of the last finished batch: last change per key, deleted keys removed."""
+    return cl.live_table(key_state(spark, state_dir).read())
 
 
 def enrich_outputs(purchases: DataFrame, table: DataFrame, out_dir: str, checkpoint: str,
@@ -129,10 +100,10 @@ def enrich_outputs(purchases: DataFrame, table: DataFrame, out_dir: str, checkpo
     to `sink=inner` and `sink=left` under the batch id, overwriting a retried
     batch.
     """
-    updates = delivery_updates(purchases)
+    spark, updates = purchases.sparkSession, delivery_updates(purchases)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        fresh = _landed_batch(batch, LOG_COLS, _delivered_dir(checkpoint), batch_id)
+        fresh = _landed_batch(spark, batch, LOG_COLS, _delivered_dir(checkpoint), batch_id)
         inner, left = render_outputs(fresh, table)
         write_table(inner.drop("sink"), batch_path(f"{out_dir}/sink=inner", batch_id))
         write_table(left.drop("sink"), batch_path(f"{out_dir}/sink=left", batch_id))
@@ -150,15 +121,15 @@ def enrich_current(purchases: DataFrame, table: Callable[[], DataFrame], out_dir
     """Left-enrich a purchase stream against the table as it stands per batch.
 
     `table()` is called at the start of every micro-batch; with
-    `lambda: current_table(spark, updates_dir)` it re-reads the stored
-    updates of `maintain_table`, so updates that finished between batches
+    `lambda: current_table(spark, state_dir)` it re-reads the stored
+    table of `maintain_table`, so updates that finished between batches
     are seen by the next one. Each record id is enriched once, in the batch
     that first delivers it; `run` labels the rows of one run of the job.
     """
-    updates = delivery_updates(purchases)
+    spark, updates = purchases.sparkSession, delivery_updates(purchases)
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_deliveries(batch, LOG_COLS).where(
+        fresh = _landed_batch(spark, batch, LOG_COLS, _delivered_dir(checkpoint), batch_id).where(
             F.col("key").isNotNull() & F.col("value").isNotNull())
         out = (enrich(fresh, table(), "key", "left")
                .select("rec_id", "seq", "key", left_text("value", "profile").alias("value")))
@@ -173,10 +144,10 @@ def enrich_by_value_stream(orders: DataFrame, table: DataFrame, out_dir: str, ch
                            **kw):
     """Streaming foreign-key lookup: order events joined, inner, to the static
     table on the user their value names; each record id once."""
-    updates = delivery_updates(orders)
+    spark, updates = orders.sparkSession, delivery_updates(orders)
 
     def write_matches(batch: DataFrame, batch_id: int) -> None:
-        ev = new_deliveries(batch, LOG_COLS).where(F.col("value").isNotNull())
+        ev = _landed_batch(spark, batch, LOG_COLS, _delivered_dir(checkpoint), batch_id).where(F.col("value").isNotNull())
         out = enrich(ev, table, "value", "inner").select("rec_id", "key", "value", "profile")
         write_table(out, batch_path(out_dir, batch_id))
 
@@ -194,10 +165,10 @@ def left_output_stream(purchases: DataFrame, table: DataFrame, out_dir: str, che
     are published keyed by purchase key, and readers drop a retried batch's
     copies by record id, which travels in the record headers.
     """
-    updates = delivery_updates(purchases)
+    spark, updates = purchases.sparkSession, delivery_updates(purchases)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        ev = new_deliveries(batch, LOG_COLS).where(
+        ev = _landed_batch(spark, batch, LOG_COLS, _delivered_dir(checkpoint), batch_id).where(
             F.col("key").isNotNull() & F.col("value").isNotNull())
         out = (enrich(ev, table, "key", "left")
                .select("rec_id", "seq", "key", left_text("value", "profile").alias("value")))
@@ -240,77 +211,98 @@ def _tagged(changes: DataFrame, purchases: DataFrame) -> DataFrame:
             .unionByName(purchases.withColumn("side", F.lit(1))))
 
 
-def enrich_ordered(changes: DataFrame, purchases: DataFrame, state_dir: str, out_dir: str,
-                   checkpoint: str, compact_every: int = 8, **kw):
-    """Send-time enrichment on streams: each purchase gets the profile version
-    in force at its seq.
-
-    Per micro-batch, the records delivered now (each id once) are stored and
-    split into changes and purchases. The key state (last change per key, tombstones
-    kept) is stored as per-batch updates of the keys each batch changed,
-    folded into a snapshot every `compact_every` batches. A batch reads the
-    state of only the keys its purchases name, joins its purchases as-of
-    against that state plus its own changes, and stores its own updates under
-    its batch id; a re-run batch reads the same earlier state and overwrites
-    its own outputs. Equal to the batch as-of join when batches arrive in seq
-    order across both logs.
-    """
-    spark = changes.sparkSession
-    updates = delivery_updates(_tagged(changes, purchases))
-    cols = [*LOG_COLS, "side"]
-    order_cols = ["seq", "log_partition", "log_offset"]
-    updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
+def _joinable(landed: DataFrame) -> DataFrame:
+    return landed.where((F.col("side") == 1) & F.col("key").isNotNull() & F.col("value").isNotNull()).select(LOG_COLS)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = _landed_batch(batch, cols, f"{state_dir}/delivered", batch_id)
-        new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                       .select("key", *order_cols, "value"))
-        buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
-                           & F.col("value").isNotNull()).select(*LOG_COLS)
-        earlier = (_key_state(spark, updates_dir, snapshot_dir, batch_id - 1)
-                   if batch_id > 0 else spark.createDataFrame([], KEY_STATE))
-        needed = earlier.join(buys.select("key").distinct(), "key", "left_semi")
-        known = needed.unionByName(new_changes)
-        width, buckets = bucket_plan(fresh.select(F.col("seq").alias("_t")), "_t")
-        out = (enrich_asof(buys, known, "key", "left", keyed=True, width=width, buckets=buckets)
-               .select("rec_id", "seq", "key", "value", "profile", "profile_seq"))
-        write_table(out, batch_path(out_dir, batch_id))
-        write_table(cl.latest_per_key(new_changes, payload=("value",))
-                    .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
 
-    return run_foreach_batch(updates, step, checkpoint, output_mode="update", **kw)
+def _changes(landed: DataFrame) -> DataFrame:
+    return landed.where((F.col("side") == 0) & F.col("key").isNotNull())
+
+
+class SendTimeEnrichment:
+    """Send-time enrichment on streams, whatever comes first and however it is cut.
+
+    Each purchase gets the profile version in force at its seq. Versions of
+    all keys are stored by key, so a purchase may come long after them. A
+    purchase that comes before is held until every partition of the changelog
+    has gone past its seq, as a partition delivers its records in send order. What is
+    still held when the logs end is written by `finish`.
+
+    A batch first stores its own records, then writes its output, then a note on
+    how far the changelog has come. A batch that is repeated after a crash
+    reads the state of the one before it and overwrites what it left behind.
+
+    `partitions` is how many the changelog has. Purchases are held until each was
+    heard from; by default only those seen so far count.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, out_dir: str, partitions: int = 1):
+        self.spark, self.state_dir, self.out_dir, self.partitions = spark, state_dir, out_dir, partitions
+        self.versions = UpsertTable(spark, f"{state_dir}/versions", CHANGE, "key", LOG_ORDER, history=True)
+
+    def run(self, changes: DataFrame, purchases: DataFrame, checkpoint: str, **kw):
+        """Take in both logs as far as they are there, or for good with `available_now=False`."""
+        updates = delivery_updates(_tagged(changes, purchases), id_cols=("side", "rec_id"))
+        return run_foreach_batch(updates, self._step, checkpoint, output_mode="update", **kw)
+
+    def _last(self, before: int | None = None) -> tuple[int, dict[str, int], DataFrame]:
+        """The last finished batch, the seq each partition has reached, and the purchases held since."""
+        done = [int(n) for n in notes(self.spark, f"{self.state_dir}/_reached") if before is None or int(n) < before]
+        empty = self.spark.createDataFrame([], LOG_SCHEMA)
+        if not done:
+            return -1, {}, empty
+        reached = json.loads(read_note(self.spark, f"{self.state_dir}/_reached", f"{done[-1]:012d}"))
+        if f"{done[-1]:012d}" in notes(self.spark, f"{self.state_dir}/_released"):
+            return done[-1], reached, empty
+        return done[-1], reached, self.spark.read.schema(LOG_SCHEMA).parquet(batch_path(f"{self.state_dir}/held", done[-1]))
+
+    def _write(self, purchases: DataFrame, path: str) -> None:
+        known = self.versions.read().join(purchases.select("key").distinct(), "key", "left_semi")
+        width, buckets = bucket_plan(purchases.select(F.col("seq").alias("_t")), "_t")
+        write_table(enrich_asof(purchases, known, "key", "left", keyed=True, width=width, buckets=buckets)
+                    .select("rec_id", "seq", "key", "value", "profile", "profile_seq"), path)
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:012d}"
+        if name in notes(self.spark, f"{self.state_dir}/_reached"):
+            return
+        _, reached, held = self._last(batch_id)
+        fresh = _landed_batch(self.spark, batch, [*LOG_COLS, "side"], f"{self.state_dir}/delivered", batch_id)
+        self.versions.upsert(_changes(fresh), batch_id)
+        for r in fresh.where("side = 0").groupBy("log_partition").agg(F.max("seq").alias("seq")).collect():
+            reached[str(r.log_partition)] = max(r.seq, reached.get(str(r.log_partition), r.seq))
+        passed = F.col("seq") < (min(reached.values()) if len(reached) >= self.partitions else None)
+        waiting = _joinable(fresh).unionByName(held)
+        self._write(waiting.where(passed), batch_path(self.out_dir, batch_id))
+        write_table(waiting.where(F.coalesce(~passed, F.lit(True))), batch_path(f"{self.state_dir}/held", batch_id))
+        put_note(self.spark, f"{self.state_dir}/_reached", name, json.dumps(reached))
+
+    def finish(self) -> None:
+        """Write the purchases still held, once both logs have ended."""
+        last, _, held = self._last()
+        if last >= 0 and not held.isEmpty():
+            self._write(held, f"{batch_path(self.out_dir, last)}-rest")
+            put_note(self.spark, f"{self.state_dir}/_released", f"{last:012d}")
 
 
 def enrich_live(changes: DataFrame, purchases: DataFrame, state_dir: str, out_dir: str,
-                checkpoint: str, compact_every: int = 8, **kw):
+                checkpoint: str, **kw):
     """The job as it runs live: each micro-batch first applies its changes to
     the table, then left-enriches its purchases against the table as it then
-    stands. Purchases in one batch all see the same table state. The key
-    state is stored as in `enrich_ordered`."""
+    stands. Purchases in one batch all see the same table state."""
     spark = changes.sparkSession
-    updates = delivery_updates(_tagged(changes, purchases))
-    cols = [*LOG_COLS, "side"]
-    order_cols = ["seq", "log_partition", "log_offset"]
-    updates_dir, snapshot_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
+    updates = delivery_updates(_tagged(changes, purchases), id_cols=("side", "rec_id"))
+    state = key_state(spark, f"{state_dir}/table")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh = _landed_batch(batch, cols, f"{state_dir}/delivered", batch_id)
-        new_changes = (fresh.where((F.col("side") == 0) & F.col("key").isNotNull())
-                       .select("key", *order_cols, "value"))
-        write_table(cl.latest_per_key(new_changes, payload=("value",))
-                    .select("key", *order_cols, "value"), batch_path(updates_dir, batch_id))
-        buys = fresh.where((F.col("side") == 1) & F.col("key").isNotNull()
-                           & F.col("value").isNotNull())
-        state = _key_state(spark, updates_dir, snapshot_dir, batch_id)
-        table = cl.live_table(state.join(buys.select("key").distinct(), "key", "left_semi"))
+        fresh = _landed_batch(spark, batch, [*LOG_COLS, "side"], f"{state_dir}/delivered", batch_id)
+        state.upsert(_changes(fresh), batch_id)
+        buys = _joinable(fresh)
+        table = cl.live_table(state.read(batch_id).join(buys.select("key").distinct(), "key", "left_semi"))
         out = (enrich(buys, table, "key", "left")
                .select("rec_id", "seq", "key", left_text("value", "profile").alias("value"),
                        "profile_seq"))
         write_table(out, batch_path(out_dir, batch_id))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_updates(spark, updates_dir, snapshot_dir, batch_id)
 
     return run_foreach_batch(updates, step, checkpoint, output_mode="update", **kw)
 

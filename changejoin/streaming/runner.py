@@ -1,10 +1,10 @@
-"""Starting streaming queries and finding stored per-batch versions."""
+"""Starting streaming queries, and where their batches are stored."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -47,19 +47,3 @@ def _start(w, available_now: bool) -> StreamingQuery:
 def batch_path(base: str, batch_id: int) -> str:
     """Folder of one micro-batch's output."""
     return f"{base}/b={batch_id:012d}"
-
-
-def finished_batches(spark: SparkSession, base: str) -> list[int]:
-    """Ids of the batch folders below `base` that were written to the end, in order.
-
-    A folder gets its success marker last and loses it first when it is
-    written again, so one that a crash left half-written isn't listed.
-    """
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/b=*/_SUCCESS")
-    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
-    return sorted(int(f.getPath().getParent().getName()[2:]) for f in found or [])
-
-
-def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
-    """Id of the newest finished batch folder below `base` older than `batch_id`."""
-    return max((b for b in finished_batches(spark, base) if b < batch_id), default=None)

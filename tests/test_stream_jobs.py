@@ -2,6 +2,7 @@
 micro-batches and with restarts on the same checkpoint."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from changejoin.plans import stream_jobs as J
-from changejoin.plans.enrich_jobs import ENRICH_ASOF_LEFT_SQL, ENRICH_PURCHASES_BATCH_SQL
+from changejoin.plans.enrich_jobs import ENRICH_PURCHASES_BATCH_SQL
 from changejoin.plans.changelog_jobs import LIVE_USER_TABLE_SQL
 from changejoin.plans.delivery_jobs import DROP_REDELIVERED_SQL
 from changejoin.plans.wire_jobs import land_wire_records
@@ -82,39 +83,91 @@ def _publish(folder, parts, step):
 
 
 @pytest.mark.parametrize("pieces", [3, 5])
-def test_table_and_ordered_stream_across_cuts_and_restarts(spark, odd, pieces):
+def test_jobs_across_cuts_and_restarts(spark, odd, pieces):
     """Feed both logs in seq ranges, restarting the queries after each range."""
     folder, parts = _stage(odd, [logs.CHANGES, logs.PURCHASES], _cuts(odd, pieces))
     out = tempfile.mkdtemp(prefix="changejoin-out-")
     for step in range(pieces):
         _publish(folder, parts, step)
         S.maintain_table(logs.read_stream(spark, folder, logs.CHANGES, max_files_per_trigger=1),
-                         f"{out}/updates", f"{out}/ck_table", snapshot_dir=f"{out}/snapshots",
-                         compact_every=2)
-        S.enrich_ordered(logs.read_stream(spark, folder, logs.CHANGES),
-                         logs.read_stream(spark, folder, logs.PURCHASES),
-                         f"{out}/state", f"{out}/ordered", f"{out}/ck_ordered", compact_every=2)
+                         f"{out}/users", f"{out}/ck_table")
         S.enrich_live(logs.read_stream(spark, folder, logs.CHANGES),
                       logs.read_stream(spark, folder, logs.PURCHASES),
-                      f"{out}/live_state", f"{out}/live", f"{out}/ck_live", compact_every=2)
+                      f"{out}/live_state", f"{out}/live", f"{out}/ck_live")
         S.enrich_outputs(logs.read_stream(spark, folder, logs.PURCHASES),
                          _final_table(spark, odd), f"{out}/outputs", f"{out}/ck_outputs")
         S.enrich_current(logs.read_stream(spark, folder, logs.PURCHASES),
-                         lambda: S.current_table(spark, f"{out}/updates", f"{out}/snapshots"),
+                         lambda: S.current_table(spark, f"{out}/users"),
                          f"{out}/current", f"{out}/ck_current")
     current = spark.read.parquet(f"{out}/current").drop("b")
     assert_same(current, odd, f"""SELECT rec_id, seq, key, value FROM
                 ({_live_mode_sql(_cuts(odd, pieces), delivered_changes=False)})""")
-    assert_same(S.current_table(spark, f"{out}/updates", f"{out}/snapshots"), odd,
-                LIVE_USER_TABLE_SQL)
-    assert_same(S.current_table(spark, f"{out}/updates"), odd, LIVE_USER_TABLE_SQL)
-    ordered = spark.read.parquet(f"{out}/ordered").drop("b")
-    assert_same(ordered, odd, ENRICH_ASOF_LEFT_SQL)
+    assert_same(S.current_table(spark, f"{out}/users"), odd, LIVE_USER_TABLE_SQL)
     assert_same(S.read_outputs(spark, f"{out}/outputs"), odd, ENRICH_PURCHASES_BATCH_SQL)
     live = spark.read.parquet(f"{out}/live").drop("b")
     assert_same(live, odd, _live_mode_sql(_cuts(odd, pieces)))
 
 
+@pytest.mark.parametrize("changes_at,purchases_at", [((1, 2), (3, 4)), ((3, 4), (1, 2)), ((), (1, 3)), ((2, 3, 4), ())])
+def test_send_time_stream_for_logs_cut_at_different_points(spark, odd, changes_at, purchases_at):
+    """Each log arrives in pieces of its own, either ahead of the other, with a restart after each."""
+    points, out = _cuts(odd, 5), tempfile.mkdtemp(prefix="changejoin-out-")
+    folder, changes = _stage(odd, [logs.CHANGES], [points[i - 1] for i in changes_at])
+    _, purchases = _stage(odd, [logs.PURCHASES], [points[i - 1] for i in purchases_at])
+    steps = max(len(changes_at), len(purchases_at)) + 1
+    for step in range(steps):
+        for parts in (changes, purchases):
+            if step < len(*parts.values()):
+                _publish(folder, parts, step)
+        J.enrich_purchases_ordered_stream(spark, folder, f"{out}/left", logs_ended=step == steps - 1)
+    found = J.enrich_purchases_ordered_stream(spark, folder, f"{out}/left")
+    assert_same(found, odd, J.ENRICH_PURCHASES_ORDERED_STREAM_SQL)
+
+
+def test_early_purchase_sees_the_version_of_its_time(spark, tmp_path):
+    """Changes at 10 and 30 come first, the purchase sent between them later."""
+    def put(name, step, rows):
+        table = spark.createDataFrame([(i, s, None, 0, s, "u", v) for i, s, v in rows], logs.LOG_SCHEMA)
+        pq.write_table(table.toArrow(), f"{tmp_path}/{name}-{step}.parquet")
+
+    put(logs.CHANGES, 0, [(1, 10, "old"), (2, 30, "new")])
+    put(logs.PURCHASES, 0, [(9, 31, "waits")])
+    first = J.enrich_ordered_stream_inner(spark, str(tmp_path), f"{tmp_path}/work", logs_ended=False)
+    assert first.count() == 0
+    put(logs.PURCHASES, 1, [(8, 20, "late")])
+    put(logs.CHANGES, 1, [(3, 31, "newer"), (4, 40, None)])
+    found = J.enrich_ordered_stream_inner(spark, str(tmp_path), f"{tmp_path}/work", logs_ended=False)
+    assert {(r.rec_id, r.profile) for r in found.collect()} == {(8, "old"), (9, "newer")}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (J.maintain_user_table_stream, J.MAINTAIN_USER_TABLE_STREAM_SQL), (J.enrich_stream_current, J.ENRICH_STREAM_CURRENT_SQL),
+    (J.enrich_purchases_ordered_stream, J.ENRICH_PURCHASES_ORDERED_STREAM_SQL)], ids=["table", "current", "ordered"])
+def test_state_needs_no_success_markers(spark, sf0001, job, sql):
+    name = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(name, "false")
+    try:
+        assert_same(job(spark, sf0001), sf0001, sql)
+    finally:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (J.read_purchase_stream, J.READ_PURCHASE_STREAM_SQL), (J.dedupe_purchase_stream, DROP_REDELIVERED_SQL),
+    (J.enrich_purchases_stream, J.ENRICH_PURCHASES_STREAM_SQL), (J.write_enriched_sink, J.WRITE_ENRICHED_SINK_SQL)],
+    ids=["read", "dedupe", "enrich", "sink"])
+def test_jobs_resume_in_their_work_dir(spark, sf0001, tmp_path, job, sql):
+    """A second run takes in only what came since; a third finds nothing new."""
+    folder, parts = _stage(sf0001, [logs.PURCHASES], _cuts(sf0001, 2))
+    shutil.copy(f"{sf0001}/{logs.CHANGES}.parquet", folder)
+    counts = []
+    for step in (0, 1, 1):
+        _publish(folder, parts, step)
+        counts.append(job(spark, folder, work_dir=f"{tmp_path}/work").count())
+    assert 0 < counts[0] < counts[1] == counts[2]
+    assert_same(job(spark, folder, work_dir=f"{tmp_path}/work"), sf0001, sql)
+
+
 def _live_mode_sql(cuts, delivered_changes=True):
     """A purchase delivered in the batch of seq range [c(i-1), c(i)) sees every
     (delivered) change of that batch and the ones before it."""
