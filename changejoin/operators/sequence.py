@@ -2,12 +2,12 @@
 
 Spark's window functions put every row of a partition key in one task, so a
 key holding a third of the data would run on a single core. These operators
-split each key into ranges of its ordering column ("buckets") and run the
-windows per (key, bucket); what a bucket needs from the buckets before and
+split such a heavy key into ranges of its ordering column ("buckets") and run
+the windows per (key, bucket); what a bucket needs from the buckets before and
 after it (the last change, the row count, the neighbouring rows) comes from a
-small per-(key, bucket) summary that has at most one row per bucket a key
+small per-(key, bucket) summary that has at most one row per bucket a heavy key
 occupies. The result is exact: the summary carries the state across bucket
-borders.
+borders. All other keys stay whole and have no summary.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Aim for about this many rows per (key, bucket) for the hottest key.
 DEFAULT_ROWS_PER_BUCKET = 200_000
+# So many heavy keys are sent to all tasks; if there are more, every key is cut.
+MOST_HEAVY_KEYS = 10_000
 
 
 def as_long(c: Column, kind: str) -> Column:
@@ -71,12 +73,34 @@ def with_bucket(df: DataFrame, width: int, t: str = "_t", b: str = "_b") -> Data
     return df.withColumn(b, F.expr(f"{t} div {int(width)}"))
 
 
+def heavy_keys(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame | None:
+    """Keys with more than `rows_per_bucket` rows, as a table `_k`, to be cut into buckets.
+
+    None if there are more than `MOST_HEAVY_KEYS`. Like `bucket_plan` it is best
+    given a cheap scan: it decides how the work is cut, never the result.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).count()
+    found = counts.where(F.col("count") > rows_per_bucket).select("_k").limit(MOST_HEAVY_KEYS + 1)
+    rows = found.collect()
+    return None if len(rows) > MOST_HEAVY_KEYS else df.sparkSession.createDataFrame(rows, found.schema)
+
+
+def _cut(rows: DataFrame, width: int, heavy: DataFrame | None) -> DataFrame:
+    """Add the bucket `_b` of each row: NULL for keys that stay whole."""
+    rows = with_bucket(rows, width)
+    if heavy is None:
+        return rows
+    marked = rows.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), "_k", "left")
+    return marked.withColumn("_b", F.when(F.col("_heavy"), F.col("_b"))).drop("_heavy")
+
+
 def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
                  change_key: Column, event_time: Column, change_time: Column,
                  tiebreak: list[Column], payload: dict[str, Column],
                  time_kind: str = "long", width: int | None = None,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 keyed: bool = False, buckets: int | None = None) -> DataFrame:
+                 keyed: bool = False, buckets: int | None = None,
+                 heavy: DataFrame | None = None) -> DataFrame:
     """Attach to each event the last change of its key at or before its time.
 
     Changes are ordered by (time, *tiebreak); a change at the same time as an
@@ -87,7 +111,8 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
     Events with a NULL lookup key get no version; `keyed=True` says there are
     none, which spares a second pass over the events. When everything fits in
     one bucket (`buckets` = 1, small inputs and most micro-batches) there is
-    nothing to carry and the summary is skipped.
+    nothing to carry and the summary is skipped. `heavy` lists the keys to cut
+    (see `heavy_keys`); by default all are.
     """
     ev_cols = events.columns
     ev = events.select(event_key.alias("_k"), as_long(event_time, time_kind).alias("_t"),
@@ -118,14 +143,14 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
         rows = rows.withColumn("_b", F.lit(0).cast("bigint")).withColumn(
             "_carry", F.lit(None).cast(ver_type))
     else:
-        rows = with_bucket(rows, width)
+        rows = _cut(rows, width, heavy)
         # Last change of every (key, bucket); then, per key over its buckets
         # only, the last change before each bucket.
-        summary = rows.groupBy("_k", "_b").agg(F.max("_ver").alias("_last"))
+        summary = rows.where(F.col("_b").isNotNull()).groupBy("_k", "_b").agg(F.max("_ver").alias("_last"))
         per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select("_k", "_b",
                                F.last("_last", ignorenulls=True).over(per_key).alias("_carry"))
-        rows = rows.join(carry, ["_k", "_b"])
+        rows = rows.join(carry, ["_k", "_b"], "left")
     filled = (rows.withColumn("version", F.coalesce(F.last("_ver", ignorenulls=True).over(in_bucket),
                                                     F.col("_carry")))
               .where(F.col("_side") == 1))
@@ -140,12 +165,12 @@ def asof_version(events: DataFrame, changes: DataFrame, *, event_key: Column,
 def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[Column],
                    time_kind: str = "long", width: int | None = None,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, heavy: DataFrame | None = None) -> DataFrame:
     """Add, per key in (time, *tiebreak) order, each row's position and neighbours.
 
     New columns: `position` (1 for the key's first row), `prev` and `next`
     (structs of the neighbouring rows' columns, NULL at either end). Rows
-    with a NULL key are dropped.
+    with a NULL key are dropped. `heavy` lists the keys to cut; by default all are.
     """
     cols = df.columns
     order = ["_t", *[f"_o{i}" for i in range(len(tiebreak))]]
@@ -163,21 +188,19 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
                            F.lit(None).cast(row_type).alias("_prev_last"),
                            F.lit(None).cast(row_type).alias("_next_first"))
     else:
-        rows = with_bucket(rows, width)
-        summary = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"),
-                                                F.min("_row").alias("_first"),
-                                                F.max("_row").alias("_last"))
+        rows = _cut(rows, width, heavy)
+        summary = rows.where(F.col("_b").isNotNull()).groupBy("_k", "_b").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"), F.max("_row").alias("_last"))
         per_key = Window.partitionBy("_k").orderBy("_b")
         carry = summary.select(
             "_k", "_b",
-            F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_before"),
+            F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
             F.lag("_last").over(per_key).alias("_prev_last"),
             F.lead("_first").over(per_key).alias("_next_first"))
-        rows = rows.join(carry, ["_k", "_b"])
+        rows = rows.join(carry, ["_k", "_b"], "left")
     in_bucket = Window.partitionBy("_k", "_b").orderBy(*order)
     out = (rows
-           .withColumn("position", F.col("_before") + F.row_number().over(in_bucket))
+           .withColumn("position", F.coalesce("_before", F.lit(0)) + F.row_number().over(in_bucket))
            .withColumn("prev", F.coalesce(F.lag("_row").over(in_bucket), F.col("_prev_last")))
            .withColumn("next", F.coalesce(F.lead("_row").over(in_bucket), F.col("_next_first"))))
     def strip(c: str) -> Column:
@@ -191,7 +214,7 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
 def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name: str,
               width: int | None = None,
               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None, heavy: DataFrame | None = None) -> DataFrame:
     """Add `name`: the largest `value` among earlier rows of the same key.
 
     Earlier means a smaller `order` (BIGINT, unique within a key). NULL for
@@ -206,8 +229,8 @@ def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name:
         rows = rows.select("*", F.lit(0).cast("bigint").alias("_b"),
                            F.lit(None).cast(rows.schema["_v"].dataType).alias("_carry"))
     else:
-        rows = with_bucket(rows, width)
-        summary = rows.groupBy("_k", "_b").agg(F.max("_v").alias("_bmax"))
+        rows = _cut(rows, width, heavy)
+        summary = rows.where(F.col("_b").isNotNull()).groupBy("_k", "_b").agg(F.max("_v").alias("_bmax"))
         per_key = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select("_k", "_b", F.max("_bmax").over(per_key).alias("_carry"))
         rows = rows.join(carry, ["_k", "_b"], "left")

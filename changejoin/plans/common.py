@@ -7,11 +7,14 @@ tables) and serve as independent checks of the Spark plans.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changejoin.operators.delivery import first_delivery
-from changejoin.operators.sequence import DEFAULT_ROWS_PER_BUCKET, as_long, bucket_plan
+from changejoin.operators.sequence import (DEFAULT_ROWS_PER_BUCKET, as_long, bucket_plan,
+                                           heavy_keys)
 from changejoin.sources import logs
 
 
@@ -33,20 +36,22 @@ def joinable_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_width(spark: SparkSession, data_dir: str, names: tuple[str, ...], col: str = "seq",
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width: int | None = None,
-                **_) -> dict:
+                keys: dict[str, str] | None = None, **_) -> dict:
     """Bucket width for per-key ordered scans over the logs `names`, sized from
-    a one-column scan of the stored tables (no shuffle). Returns the keyword
-    arguments for the scan operators."""
+    a one-column scan of the stored tables (no shuffle), and the keys heavy
+    enough to be cut. `keys` names the key column of logs whose key isn't
+    `key`. Returns the keyword arguments for the scan operators."""
     if width is not None:
         return {"width": width}
     kind = "timestamp" if col == "ts" else "long"
     parts = [logs.read_log(spark, data_dir, n).select(as_long(F.col(col), kind).alias("_t"))
              for n in names]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    width, buckets = bucket_plan(u, "_t", rows_per_bucket)
-    return {"width": width, "buckets": buckets}
+    width, buckets = bucket_plan(reduce(DataFrame.union, parts), "_t", rows_per_bucket)
+    if buckets == 1:
+        return {"width": width, "buckets": 1}
+    scans = [logs.read_log(spark, data_dir, n).select(F.col((keys or {}).get(n, "key")).alias("_k")) for n in names]
+    return {"width": width, "buckets": buckets,
+            "heavy": heavy_keys(reduce(DataFrame.union, scans), "_k", rows_per_bucket)}
 
 
 def seq_point(df: DataFrame, num: int, den: int, col: str = "seq") -> int:

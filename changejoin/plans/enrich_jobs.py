@@ -115,7 +115,8 @@ def enrich_orders_asof_by_value(spark: SparkSession, data_dir: str, **kw) -> Dat
     user its value names."""
     return enrich_asof(_orders(spark, data_dir), delivered_changes(spark, data_dir),
                        "value", "left", keyed=True,
-                       **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS), **kw)
+                       **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS),
+                                     keys={logs.ORDER_REFS: "value"}, **kw)
                        ).select(ENRICHED)
 
 
@@ -226,7 +227,8 @@ def enrich_orders_asof_inner_by_value(spark: SparkSession, data_dir: str, **kw)
     """Order events whose named user had a live profile when the event was sent,
     with that profile version (the inner form of the send-time lookup by value)."""
     return enrich_asof(_orders(spark, data_dir), delivered_changes(spark, data_dir), "value",
-                       "inner", **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS), **kw)
+                       "inner", **order_width(spark, data_dir, (logs.CHANGES, logs.ORDER_REFS),
+                                     keys={logs.ORDER_REFS: "value"}, **kw)
                        ).select(ENRICHED)
 
 

@@ -324,7 +324,8 @@ def out_of_order_records(spark: SparkSession, data_dir: str, lateness_us: int =
     p = delivered(spark, data_dir, logs.PURCHASES)
     withmax = prior_max(p, key=F.col("log_partition"), order=F.col("log_offset"),
                         value=F.col("ts"), name="prior_max_ts",
-                        **order_width(spark, data_dir, (logs.PURCHASES,), col="log_offset", **kw))
+                        **order_width(spark, data_dir, (logs.PURCHASES,), col="log_offset",
+                                      keys={logs.PURCHASES: "log_partition"}, **kw))
     late_by = F.unix_micros("prior_max_ts") - F.unix_micros("ts")
     return (withmax.withColumn("late_by_us", late_by)
             .where(F.col("late_by_us") > F.lit(lateness_us))

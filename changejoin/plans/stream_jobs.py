@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changejoin.config import new_run_dir
+from changejoin.config import new_run_dir, shared_dir
 from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.landing import LANDED
@@ -141,6 +141,22 @@ def land_wire_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.parquet(f"{base}/out").select(LANDED)
 
 
+def enrich_topics_stream(spark: SparkSession, data_dir: str, application: str | None = None,
+                         servers: str | None = None) -> DataFrame:
+    """The whole job from topic to topic: both input topics read as streams, both outputs published.
+
+    `application` names a lasting folder below the shared one: the job goes on
+    where its last run under that name stopped. With `servers` the topics are
+    read from and written to a broker instead of `data_dir`. Returns every
+    record published so far: topic, rec_id, key and value in bytes.
+    """
+    base = f"{shared_dir(spark)}/changejoin/applications/{application}" if application else new_run_dir(spark, "enrich_topics")
+    wire = (logs.read_broker_stream(spark, servers, f"{logs.USER_TOPIC},{logs.PURCHASE_TOPIC}") if servers
+            else _stream(spark, data_dir, logs.WIRE, schema=logs.WIRE_SCHEMA))
+    S.enrich_topics(wire, base, application or "enrich-topics", servers)
+    return spark.read.parquet(f"{base}/published").select("topic", "rec_id", "key", "value")
+
+
 def write_enriched_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The left output appended from a purchase stream to a folder, read back."""
     base = work_dir or new_run_dir(spark, "left_sink")

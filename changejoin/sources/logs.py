@@ -60,6 +60,9 @@ OUTPUT = "stored_output"
 # Topic names of the two inputs on the broker.
 USER_TOPIC = "user-table"
 PURCHASE_TOPIC = "user-purchases"
+# And of the two outputs.
+INNER_TOPIC = "user-purchases-enriched-inner-join"
+LEFT_TOPIC = "user-purchases-enriched-left-join"
 
 
 def table_path(data_dir: str, name: str) -> str:

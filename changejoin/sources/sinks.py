@@ -64,6 +64,16 @@ def write_version(spark: SparkSession, df: DataFrame, base: str) -> DataFrame:
     return stored
 
 
+def broker_records(df: DataFrame, topic_col: str = "topic", key_col: str = "key", order_col: str = "seq") -> DataFrame:
+    """Rows as the broker's writer takes them: topic, key, value and, if there are any, headers.
+
+    A key's records of one topic stay in one task, in order, and so reach
+    their partition of the topic in order.
+    """
+    return (df.repartition(topic_col, key_col).sortWithinPartitions(topic_col, key_col, order_col)
+            .selectExpr(f"{topic_col} AS topic", f"{key_col} AS key", "value", *(["headers"] if "headers" in df.columns else [])))
+
+
 def publish(df: DataFrame, path: str, topic_col: str = "topic", key_col: str = "key",
             order_col: str = "seq", fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write keyed records to their topics, keeping each key's records in order.
@@ -80,10 +90,7 @@ def publish(df: DataFrame, path: str, topic_col: str = "topic", key_col: str = "
     retries add no copy, and `path` names the servers.
     """
     if fmt == "kafka":
-        # A key's records stay in one task, in order, and so reach its partition in order.
-        (df.repartition(topic_col, key_col).sortWithinPartitions(topic_col, key_col, order_col)
-         .selectExpr(f"{topic_col} AS topic", f"{key_col} AS key", "value",
-                       *(["headers"] if "headers" in df.columns else []))
+        (broker_records(df, topic_col, key_col, order_col)
          .write.format("kafka")
          .option("kafka.bootstrap.servers", path)
          .option("kafka.acks", "all")

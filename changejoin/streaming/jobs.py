@@ -13,12 +13,12 @@ from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import LOG_ORDER, first_delivery
 from changejoin.operators.enrich import enrich, enrich_asof
 from changejoin.operators.landing import as_log, as_wire, land_records
-from changejoin.operators.sequence import bucket_plan
+from changejoin.operators.sequence import bucket_plan, heavy_keys
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.logs import LOG_COLUMNS as LOG_COLS
-from changejoin.sources.logs import LOG_SCHEMA
+from changejoin.sources.logs import INNER_TOPIC, LEFT_TOPIC, LOG_SCHEMA, PURCHASE_TOPIC, USER_TOPIC
 from changejoin.sources.notes import notes, put_note, read_note
-from changejoin.sources.sinks import publish, write_table
+from changejoin.sources.sinks import publish, write_table, write_version
 from changejoin.sources.upserts import UpsertTable
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
 from changejoin.streaming.runner import batch_path, run_foreach_batch, run_to_files
@@ -205,6 +205,40 @@ def landed_log_stream(spark: SparkSession, landed_dir: str, topic: str) -> DataF
     return as_log(landed.where(F.col("dest") == F.lit(topic)), topic)
 
 
+def enrich_topics(wire: DataFrame, work_dir: str, name: str = "enrich-topics", servers: str | None = None):
+    """The whole job from topic to topic, as an application that can be stopped at any time.
+
+    `wire` streams the raw records of both input topics. They are landed first,
+    bad ones in a quarantine. The user table is then taken from all user
+    records landed so far, so it is complete before a purchase is joined.
+    Landed purchases stream into both joins, and each batch's records for both
+    output topics are stored in one write below `work_dir`/published: either
+    all of a batch is there or nothing. With `servers`, each stored batch is
+    then sent to the broker; one that is sent again after a crash has the same record ids in its
+    headers, by which readers drop copies.
+
+    Started again on its `work_dir`, the application goes on after the last
+    record it took in. `name` labels its queries.
+    """
+    spark, landed = wire.sparkSession, f"{work_dir}/landed"
+    land_wire_stream(wire, landed, f"{work_dir}/checkpoints/landing", name=f"{name}-landing")
+    changes = first_delivery(as_log(spark.read.schema(LANDED_SCHEMA).parquet(landed), USER_TOPIC))
+    table = write_version(spark, cl.live_table(changes), f"{work_dir}/users")
+
+    def publish_both(batch: DataFrame, batch_id: int) -> None:
+        fresh = _landed_batch(spark, batch, LOG_COLS, f"{work_dir}/delivered", batch_id)
+        inner, left = render_outputs(fresh, table)
+        topic = F.when(F.col("sink") == "inner", INNER_TOPIC).otherwise(LEFT_TOPIC)
+        path = batch_path(f"{work_dir}/published", batch_id)
+        publish(as_wire(inner.unionByName(left).withColumn("topic", topic)), path)
+        if servers:
+            publish(spark.read.parquet(path), servers, fmt="kafka")
+
+    purchases = delivery_updates(landed_log_stream(spark, landed, PURCHASE_TOPIC))
+    return run_foreach_batch(purchases, publish_both, f"{work_dir}/checkpoints/publishing", output_mode="update",
+                             name=f"{name}-publishing")
+
+
 def _tagged(changes: DataFrame, purchases: DataFrame) -> DataFrame:
     """Both logs as one stream; `side` 0 marks changes, 1 purchases."""
     return (changes.withColumn("side", F.lit(0))
@@ -259,7 +293,8 @@ class SendTimeEnrichment:
     def _write(self, purchases: DataFrame, path: str) -> None:
         known = self.versions.read().join(purchases.select("key").distinct(), "key", "left_semi")
         width, buckets = bucket_plan(purchases.select(F.col("seq").alias("_t")), "_t")
-        write_table(enrich_asof(purchases, known, "key", "left", keyed=True, width=width, buckets=buckets)
+        heavy = heavy_keys(purchases, "key") if buckets > 1 else None
+        write_table(enrich_asof(purchases, known, "key", "left", keyed=True, width=width, buckets=buckets, heavy=heavy)
                     .select("rec_id", "seq", "key", "value", "profile", "profile_seq"), path)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:

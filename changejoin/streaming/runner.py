@@ -25,12 +25,15 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str,
-                 partition_by: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
+                 partition_by: list[str] | None = None, available_now: bool = True,
+                 name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder through the exactly-once file sink."""
     w = (stream.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", path))
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if name:
+        w = w.queryName(name)
     return _start(w, available_now)
 
 

@@ -7,7 +7,8 @@ and events interleaved on one seq clock.
 from pyspark.sql import functions as F
 
 from changejoin.operators.enrich import enrich_asof
-from changejoin.operators.sequence import bucket_plan, with_bucket
+from changejoin.operators import sequence
+from changejoin.operators.sequence import bucket_plan, heavy_keys, with_bucket
 from tests.compare import rows_of_spark
 
 
@@ -44,6 +45,23 @@ def test_hot_key_is_split_and_result_is_exact(spark):
     assert hot_hits > 0
 
 
+def test_only_the_hot_key_is_cut(spark, monkeypatch):
+    """Cold keys have no bucket and so no summary row; with too many heavy keys all are cut."""
+    changes, events = _logs(spark, 60_000)
+    rows = changes.unionByName(events).select(F.col("key").alias("_k"), F.col("seq").alias("_t"))
+    width, buckets = bucket_plan(rows, "_t", 4_000)
+    heavy = heavy_keys(rows, "_k", 4_000)
+    assert [r[0] for r in heavy.collect()] == ["hot"]
+    cut = sequence._cut(rows, width, heavy).where("_b IS NOT NULL").select("_k", "_b").distinct()
+    assert {r[0] for r in cut.collect()} == {"hot"} and buckets - 1 <= cut.count() <= 2 * buckets
+    cols = ["rec_id", "profile", "profile_seq"]
+    found = [sorted(rows_of_spark(enrich_asof(events, changes, "key", "left", keyed=True, width=w, buckets=b, heavy=h).select(cols)))
+             for w, b, h in ((width, buckets, heavy), (width, 1, None))]
+    assert found[0] == found[1]
+    monkeypatch.setattr(sequence, "MOST_HEAVY_KEYS", 5)
+    assert heavy_keys(rows, "_k", 3) is None
+
+
 def test_a_burst_of_one_key_is_cut_finer(spark):
     """A third of the rows belong to one key and fall in the last eighth of
     the seq range; the width shrinks so its pieces stay near the target."""
