@@ -25,12 +25,14 @@ def enrich(events: DataFrame, table: DataFrame, lookup: str = "key", how: str =
     exactly one). The plan is left to the optimizer: adaptive execution
     broadcasts the table when its measured size is under the broadcast
     threshold and otherwise runs a shuffle join whose skewed partitions
-    (a hot buyer) it splits.
+    (a hot buyer) it splits. It only splits what comes straight from an
+    exchange, and a table that was just reduced by its key would join without
+    one; hence the key is written as an expression, which asks for an exchange of its own.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     cols = cols or {"profile": "profile", "seq": "profile_seq"}
-    t = table.select(F.col(table_key).alias("_lk"),
+    t = table.select(F.concat(F.col(table_key), F.lit("")).alias("_lk"),
                      *[F.col(src).alias(dst) for src, dst in cols.items()])
     return (events.join(t, events[lookup] == t["_lk"], how).drop("_lk"))
 

@@ -35,7 +35,7 @@ def output_changes(stored: DataFrame, purchases: DataFrame, changes: DataFrame,
     other buyers are read but not joined further or returned.
     """
     touched = changed_profiles(changes, after)
-    updates = (stored.join(touched, "key")
+    updates = (enrich(stored, touched, "key", "inner", cols={"profile": "profile"})
                .select("rec_id", F.lit("update").alias("action"), "key", "purchase",
                        left_text("purchase", "profile").alias("value")))
     inserts = (enrich(purchases.withColumnRenamed("value", "purchase"), cl.live_table(changes), "key", "left")
@@ -78,13 +78,13 @@ def erase_profiles(stored: DataFrame, purchases: DataFrame, changes: DataFrame)
     are looked up for records in question only.
     """
     users = cl.latest_per_key(changes).select("key", F.col("value").isNull().alias("erased"))
-    own = stored.join(users.where("erased"), "key", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
+    own = (enrich(stored, users.where("erased"), "key", "left", cols={"erased": "erased"})
+           .withColumn("erased", F.coalesce("erased", F.lit(False))))
     is_left = F.col("sink") == "left"
     asked = ~is_left | F.col("erased")
     texts = first_delivery(purchases.join(own.where(asked).select("rec_id").distinct(), "rec_id", "left_semi")).select(
         "rec_id", F.col("value").alias("purchase"))
-    named = users.select(F.col("key").alias("purchase"), F.col("erased").alias("named_erased"))
-    open_records = own.where(asked).join(texts, "rec_id", "left").join(named, "purchase", "left")
+    open_records = enrich(own.where(asked).join(texts, "rec_id", "left"), users, "purchase", "left", cols={"erased": "named_erased"})
     kept = open_records.where((is_left & F.col("purchase").isNotNull())
                               | (~is_left & ~F.coalesce("named_erased", "erased")))
     missed = left_text("purchase", F.lit(None).cast("string"))

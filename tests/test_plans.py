@@ -51,11 +51,39 @@ def test_asof_windows_never_span_a_whole_key(spark, sf001):
     assert all(re.fullmatch(r"_k#\d+", w.strip()) or "_b" in w for w in windows)
 
 
-def test_lookup_join_is_left_to_the_optimizer(spark, sf001):
-    """No broadcast hint: the small table is broadcast by size, checked by Spark."""
-    df = enrich_jobs.enrich_left_by_key(spark, sf001)
+def _final_plan(df) -> str:
+    df = df.groupBy().count()
+    df.collect()
+    return plan_of(df)
+
+
+@pytest.fixture
+def settings(spark):
+    """Set Spark settings for one test."""
+    before = {}
+
+    def change(**values):
+        for k, v in values.items():
+            name = f"spark.sql.{k.replace('__', '.')}"
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, v)
+    yield change
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_small_lookup_table_is_broadcast_by_its_measured_size(spark, sf001):
+    df = enrich_jobs.enrich_inner_by_key(spark, sf001)
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
-    assert "BroadcastHashJoin" in plan_of(df) or "SortMergeJoin" in plan_of(df)
+    assert "BroadcastHashJoin" in _final_plan(df)
+
+
+@pytest.mark.parametrize("job", [enrich_jobs.enrich_inner_by_key, enrich_jobs.inner_sink_rows_orders])
+def test_hot_key_is_split_where_the_table_is_too_large_to_broadcast(spark, sf001, settings, job):
+    settings(autoBroadcastJoinThreshold="-1", adaptive__advisoryPartitionSizeInBytes="1k", shuffle__partitions="40",
+             adaptive__skewJoin__skewedPartitionThresholdInBytes="1k", adaptive__skewJoin__skewedPartitionFactor="1.2",
+             adaptive__coalescePartitions__enabled="false")
+    assert "skew=true" in _final_plan(job(spark, sf001))
 
 
 def test_miss_repair_scans_stay_in_key_ranges(spark, sf001):
