@@ -39,6 +39,26 @@ def test_digest_index_across_batches(spark):
     assert index.rows().count() == len(keep) and index.add(docs.limit(0)).count() == 0
 
 
+def test_digest_index_opened_again(spark):
+    """Another number of shuffle partitions neither lets known texts in again nor moves the index."""
+    path, docs = new_run_dir(spark, "digest-test"), spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, first in (("4", True), ("6", False), ("3", False)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            index = digest_index.DigestIndex(spark, path)
+            rows = index.add(docs.withColumn("doc_id", F.col("doc_id") + (0 if first else 5000))).collect()
+            assert len(rows) == 1000 and all(r.kept == first for r in rows) and index.buckets == 4
+            assert index.rows().count() == 1000
+        groups = index.rows().withColumn("group_size", F.lit(1))
+        with index._bucketed() as table:
+            plan = index._decisions(groups, table)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(i, f"http://e.example/{i} x\n" if i % 5 else None, t) for i, t in enumerate(TEXTS)],
                                   "page_id long, url string, html string")
