@@ -72,6 +72,38 @@ def enrich_asof(events: DataFrame, changes: DataFrame, lookup: str = "key", how:
     return out
 
 
+def enrich_afterwards(events: DataFrame, changes: DataFrame, how: str = "left", **kw) -> DataFrame:
+    """Attach to each event the first profile its key got after it, by seq.
+
+    `events` must have a non-null `key`. The ordered scan of `enrich_asof` run
+    backwards: seq and place in the log are negated, and only a strictly later change counts.
+    """
+    upserts = changes.where(F.col("value").isNotNull()).select(
+        "key", "value", "seq", (-F.col("seq")).alias("_rev"),
+        (-F.col("log_partition")).alias("_rlp"), (-F.col("log_offset")).alias("_rlo"))
+    return enrich_asof(events.withColumn("_rev", -(F.col("seq") + 1)), upserts, "key", how, time="_rev",
+                       tiebreak=("_rlp", "_rlo"), keyed=True, **kw).drop("_rev", "version_exists", "version_deleted")
+
+
+def enrich_waiting(purchases: DataFrame, changes: DataFrame, wait: int, through: int | None = None, **kw) -> DataFrame:
+    """Give each purchase its profile when sent or, lacking one, the first within `wait` after it.
+
+    `outcome` is 'found', 'waited' or 'missed'. If changes are known only up
+    to seq `through` (exclusive), it is NULL for purchases that a later change may still decide.
+    """
+    sent = enrich_asof(purchases, changes, "key", "left", keyed=True, **kw).select(
+        *purchases.columns, F.col("profile").alias("_sent"), F.col("profile_seq").alias("_sent_seq"))
+    both = enrich_afterwards(sent, changes, "left", **kw)
+    known = (lambda seq: F.lit(True)) if through is None else (lambda seq: seq < through)
+    in_time = (F.col("profile_seq") - F.col("seq") <= wait) & known(F.col("profile_seq"))
+    outcome = (F.when(F.col("_sent_seq").isNotNull(), "found").when(in_time, "waited")
+               .when(known(F.col("seq") + wait), "missed"))
+    found, waited = F.col("outcome") == "found", F.col("outcome") == "waited"
+    return both.withColumn("outcome", outcome).select(
+        *purchases.columns, "outcome", *[F.when(found, F.col(a)).when(waited, F.col(b)).alias(b)
+                                         for a, b in (("_sent", "profile"), ("_sent_seq", "profile_seq"))])
+
+
 def key_first_changes(changes: DataFrame) -> DataFrame:
     """Per key: seq of its first change and its first non-null profile.
 

@@ -211,6 +211,39 @@ def key_neighbours(df: DataFrame, *, key: Column, time: Column, tiebreak: list[C
                       F.when(F.col("next").isNotNull(), strip("next")).alias("next"))
 
 
+def key_progress(df: DataFrame, *, key: Column, time: Column, tiebreak: list[Column], state: Column,
+                 name: str = "state", width: int | None = None,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 buckets: int | None = None, heavy: DataFrame | None = None) -> DataFrame:
+    """Add, per key in (time, *tiebreak) order, each row's position and the state it leaves.
+
+    New columns: `position` (1 for the key's first row) and `name`, the last
+    non-null `state` of the key's rows up to and including this one. Rows with
+    a NULL key are dropped. `heavy` lists the keys to cut; by default all are.
+    """
+    cols, order = df.columns, ["_t", *[f"_o{i}" for i in range(len(tiebreak))]]
+    rows = (df.select(*cols, key.alias("_k"), as_long(time, "long").alias("_t"),
+                      *[c.alias(f"_o{i}") for i, c in enumerate(tiebreak)], state.alias("_s"))
+            .where(F.col("_k").isNotNull()))
+    if width is None:
+        width, buckets = bucket_plan(rows, "_t", rows_per_bucket)
+    if buckets == 1:
+        rows = rows.select("*", F.lit(0).cast("bigint").alias("_b"), F.lit(0).cast("bigint").alias("_before"),
+                           F.lit(None).cast(rows.schema["_s"].dataType).alias("_carry"))
+    else:
+        rows = _cut(rows, width, heavy)
+        summary = rows.where(F.col("_b").isNotNull()).groupBy("_k", "_b").agg(
+            F.count(F.lit(1)).alias("_n"), F.max(F.when(F.col("_s").isNotNull(), F.struct(*order, "_s"))).alias("_last"))
+        earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select("_k", "_b", F.sum("_n").over(earlier).alias("_before"),
+                               F.last("_last", ignorenulls=True).over(earlier)["_s"].alias("_carry"))
+        rows = rows.join(carry, ["_k", "_b"], "left")
+    in_bucket = Window.partitionBy("_k", "_b").orderBy(*order)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(*cols, (F.coalesce("_before", F.lit(0)) + F.row_number().over(in_bucket)).alias("position"),
+                       F.coalesce(F.last("_s", ignorenulls=True).over(so_far), F.col("_carry")).alias(name))
+
+
 def prior_max(df: DataFrame, *, key: Column, order: Column, value: Column, name: str,
               width: int | None = None,
               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,

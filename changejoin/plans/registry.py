@@ -6,9 +6,9 @@ import inspect
 from collections.abc import Callable
 
 from changejoin.plans import (changelog_jobs, delivery_jobs, enrich_jobs, output_jobs, report_jobs,
-                              stream_jobs, wire_jobs)
+                              stream_jobs, user_jobs, wire_jobs)
 
-MODULES = (changelog_jobs, delivery_jobs, enrich_jobs, output_jobs, report_jobs, stream_jobs, wire_jobs)
+MODULES = (changelog_jobs, delivery_jobs, enrich_jobs, output_jobs, report_jobs, stream_jobs, user_jobs, wire_jobs)
 
 
 def jobs() -> dict[str, Callable]:

@@ -10,7 +10,7 @@ from changejoin.functions.keys import norm_key
 from changejoin.functions.text import left_text
 from changejoin.functions.time import utc_day, utc_hour
 from changejoin.operators import changelog as cl
-from changejoin.operators.enrich import enrich_asof, key_first_changes
+from changejoin.operators.enrich import enrich_afterwards, enrich_asof, key_first_changes
 from changejoin.operators.sequence import prior_max
 from changejoin.operators.sketches import approx_distinct, heavy_hitters
 from changejoin.plans.common import (ASOF_SQL, DELIVERED_SQL, delivered, delivered_changes,
@@ -128,14 +128,8 @@ def send_time_miss_repair(spark: SparkSession, data_dir: str, **kw) -> DataFrame
     missed = (sent.where(F.col("profile_seq").isNull())
               .select("rec_id", "seq", "key", "value",
                       F.when(F.col("version_deleted"), F.lit("deleted"))
-                      .otherwise(F.lit("no_profile_yet")).alias("miss"),
-                      # strictly later changes only: -c.seq <= -(p.seq + 1)
-                      (-(F.col("seq") + 1)).alias("_rev")))
-    upserts = changes.where(F.col("value").isNotNull()).select(
-        "key", "value", "seq", (-F.col("seq")).alias("_rev"),
-        (-F.col("log_partition")).alias("_rlp"), (-F.col("log_offset")).alias("_rlo"))
-    later = enrich_asof(missed, upserts, "key", "inner", time="_rev", tiebreak=("_rlp", "_rlo"),
-                        keyed=True, **width)
+                      .otherwise(F.lit("no_profile_yet")).alias("miss")))
+    later = enrich_afterwards(missed, changes, "inner", **width)
     return later.select("rec_id", "seq", "key", "value", "miss", "profile", "profile_seq",
                         (F.col("profile_seq") - F.col("seq")).alias("seq_wait"),
                         left_text("value", "profile").alias("repaired"))

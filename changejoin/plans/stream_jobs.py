@@ -23,6 +23,9 @@ from changejoin.sources import logs
 from changejoin.sources.sinks import write_version
 from changejoin.streaming import jobs as S
 
+# A day's distance in seq.
+ONE_DAY = 11_059_200_000_000
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema=logs.LOG_SCHEMA) -> DataFrame:
     return logs.read_stream(spark, data_dir, name, schema=schema)
@@ -124,6 +127,31 @@ def enrich_purchases_ordered_stream(spark: SparkSession, data_dir: str, work_dir
         "rec_id", "seq", "key", left_text("value", "profile").alias("value"), "profile_seq")
 
 
+def enrich_wait_for_profile_stream(spark: SparkSession, data_dir: str, wait: int = ONE_DAY, work_dir: str | None = None,
+                                   logs_ended: bool = True) -> DataFrame:
+    """Purchases enriched as they arrive; those whose buyer has no profile yet are held for up to
+    `wait` (in seq), so that users created just afterwards are still found.
+
+    `outcome` says whether the profile was there ('found'), came in time
+    ('waited') or not ('missed'). With `logs_ended` false, purchases still held stay so for the next run.
+    """
+    base = work_dir or new_run_dir(spark, "waiting_purchases")
+    job = S.WaitingEnrichment(spark, f"{base}/state", f"{base}/out", wait=wait)
+    job.run(_stream(spark, data_dir, logs.CHANGES), _stream(spark, data_dir, logs.PURCHASES), f"{base}/checkpoint")
+    if logs_ended:
+        job.finish()
+    return spark.read.parquet(f"{base}/out").select(
+        "rec_id", "key", left_text("value", "profile").alias("value"), "outcome", "profile_seq")
+
+
+def maintain_enriched_orders_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A table of orders with their user's current profile, kept up to date as both
+    change; every change to it is published below `work_dir`/published."""
+    base = work_dir or new_run_dir(spark, "enriched_orders")
+    S.maintain_orders(_stream(spark, data_dir, logs.ORDER_REFS), _stream(spark, data_dir, logs.CHANGES), base)
+    return S.enriched_orders(spark, base).read().where("user_id IS NOT NULL").select(S.ENRICHED_ORDER_COLS)
+
+
 def enrich_purchases_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The job as it runs live: per batch, changes applied first, then that
     batch's purchases enriched against the table as it then stands."""
@@ -196,4 +224,19 @@ SELECT rec_id, seq, key, CASE WHEN vvalue IS NOT NULL
   THEN 'Purchase-leftjoin=' || value || ',UserInfo=[' || vvalue || ']'
   ELSE 'Purchase=' || value || ',UserInfo=null' END AS value,
   CASE WHEN vvalue IS NOT NULL THEN vseq END AS profile_seq FROM asofv"""
+ENRICH_WAIT_FOR_PROFILE_STREAM_SQL = "WITH " + ASOF_SQL + f""",
+after AS (SELECT p.rec_id, c.value AS avalue, c.seq AS aseq FROM asofv p JOIN dck c
+            ON c.key = p.key AND c.seq > p.seq AND c.value IS NOT NULL WHERE p.vvalue IS NULL
+          QUALIFY row_number() OVER (PARTITION BY p.rec_id ORDER BY c.seq, c.log_partition, c.log_offset) = 1),
+judged AS (SELECT p.*, CASE WHEN vvalue IS NOT NULL THEN 'found' WHEN aseq - p.seq <= {ONE_DAY} THEN 'waited' ELSE 'missed' END AS outcome,
+                  avalue, aseq FROM asofv p LEFT JOIN after USING (rec_id))
+SELECT rec_id, key, CASE WHEN outcome = 'missed' THEN 'Purchase=' || value || ',UserInfo=null'
+                         ELSE 'Purchase-leftjoin=' || value || ',UserInfo=[' || coalesce(vvalue, avalue) || ']' END AS value,
+       outcome, CASE outcome WHEN 'found' THEN vseq WHEN 'waited' THEN aseq END AS profile_seq
+FROM judged"""
+MAINTAIN_ENRICHED_ORDERS_STREAM_SQL = "WITH " + DELIVERED_SQL + """,
+last_orders AS (SELECT * FROM order_refs WHERE key IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC, log_partition DESC, log_offset DESC) = 1)
+SELECT o.key AS order_id, o.value AS user_id, o.seq AS order_seq, live.profile, live.seq AS profile_seq
+FROM last_orders o LEFT JOIN live ON live.key = o.value WHERE o.value IS NOT NULL"""
 WRITE_ENRICHED_SINK_SQL = LEFT_SINK_ROWS_SQL

@@ -63,6 +63,7 @@ PURCHASE_TOPIC = "user-purchases"
 # And of the two outputs.
 INNER_TOPIC = "user-purchases-enriched-inner-join"
 LEFT_TOPIC = "user-purchases-enriched-left-join"
+ENRICHED_ORDERS_TOPIC = "orders-enriched"
 
 
 def table_path(data_dir: str, name: str) -> str:

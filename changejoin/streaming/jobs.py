@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from changejoin.functions.text import left_text
 from changejoin.operators import changelog as cl
 from changejoin.operators.delivery import LOG_ORDER, first_delivery
-from changejoin.operators.enrich import enrich, enrich_asof
+from changejoin.operators.enrich import enrich, enrich_asof, enrich_waiting
 from changejoin.operators.landing import as_log, as_wire, land_records
 from changejoin.operators.sequence import bucket_plan, heavy_keys
 from changejoin.plans.enrich_jobs import render_outputs
 from changejoin.sources.logs import LOG_COLUMNS as LOG_COLS
-from changejoin.sources.logs import INNER_TOPIC, LEFT_TOPIC, LOG_SCHEMA, PURCHASE_TOPIC, USER_TOPIC
+from changejoin.sources.logs import ENRICHED_ORDERS_TOPIC, INNER_TOPIC, LEFT_TOPIC, LOG_SCHEMA, PURCHASE_TOPIC, USER_TOPIC
 from changejoin.sources.notes import notes, put_note, read_note
-from changejoin.sources.sinks import publish, write_table, write_version
+from changejoin.sources.sinks import publish, write_and_read, write_table, write_version
 from changejoin.sources.upserts import UpsertTable
 from changejoin.streaming.delivery import delivery_updates, new_deliveries
 from changejoin.streaming.runner import batch_path, run_foreach_batch, run_to_files
@@ -290,11 +290,15 @@ class SendTimeEnrichment:
             return done[-1], reached, empty
         return done[-1], reached, self.spark.read.schema(LOG_SCHEMA).parquet(batch_path(f"{self.state_dir}/held", done[-1]))
 
-    def _write(self, purchases: DataFrame, path: str) -> None:
+    def _scan(self, purchases: DataFrame) -> tuple[DataFrame, dict]:
+        """The versions of the purchases' keys, and how an ordered scan over both is cut."""
         known = self.versions.read().join(purchases.select("key").distinct(), "key", "left_semi")
         width, buckets = bucket_plan(purchases.select(F.col("seq").alias("_t")), "_t")
-        heavy = heavy_keys(purchases, "key") if buckets > 1 else None
-        write_table(enrich_asof(purchases, known, "key", "left", keyed=True, width=width, buckets=buckets, heavy=heavy)
+        return known, {"width": width, "buckets": buckets, "heavy": heavy_keys(purchases, "key") if buckets > 1 else None}
+
+    def _write(self, purchases: DataFrame, path: str) -> None:
+        known, cut = self._scan(purchases)
+        write_table(enrich_asof(purchases, known, "key", "left", keyed=True, **cut)
                     .select("rec_id", "seq", "key", "value", "profile", "profile_seq"), path)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
@@ -306,11 +310,15 @@ class SendTimeEnrichment:
         self.versions.upsert(_changes(fresh), batch_id)
         for r in fresh.where("side = 0").groupBy("log_partition").agg(F.max("seq").alias("seq")).collect():
             reached[str(r.log_partition)] = max(r.seq, reached.get(str(r.log_partition), r.seq))
-        passed = F.col("seq") < (min(reached.values()) if len(reached) >= self.partitions else None)
-        waiting = _joinable(fresh).unionByName(held)
+        through = min(reached.values()) if len(reached) >= self.partitions else None
+        self._release(_joinable(fresh).unionByName(held), through, batch_id)
+        put_note(self.spark, f"{self.state_dir}/_reached", name, json.dumps(reached))
+
+    def _release(self, waiting: DataFrame, through: int | None, batch_id: int) -> None:
+        """Write the purchases sent before `through`, hold the others."""
+        passed = F.col("seq") < through
         self._write(waiting.where(passed), batch_path(self.out_dir, batch_id))
         write_table(waiting.where(F.coalesce(~passed, F.lit(True))), batch_path(f"{self.state_dir}/held", batch_id))
-        put_note(self.spark, f"{self.state_dir}/_reached", name, json.dumps(reached))
 
     def finish(self) -> None:
         """Write the purchases still held, once both logs have ended."""
@@ -320,6 +328,80 @@ class SendTimeEnrichment:
             put_note(self.spark, f"{self.state_dir}/_released", f"{last:012d}")
 
 
+class WaitingEnrichment(SendTimeEnrichment):
+    """Send-time enrichment that gives users a while to be created.
+
+    A purchase that finds a profile is written as soon as the changelog has
+    passed it. One without is held on until its buyer gets a profile, or the
+    changelog is `wait` (in seq) past it.
+    """
+
+    def __init__(self, *args, wait: int, **kw):
+        super().__init__(*args, **kw)
+        self.wait = wait
+
+    def _judged(self, purchases: DataFrame, through: int | None) -> DataFrame:
+        known, cut = self._scan(purchases)
+        return enrich_waiting(purchases, known, self.wait, through, **cut)
+
+    def _write(self, purchases: DataFrame, path: str) -> None:
+        write_table(self._judged(purchases, None), path)
+
+    def _release(self, waiting: DataFrame, through: int | None, batch_id: int) -> None:
+        held, passed = batch_path(f"{self.state_dir}/held", batch_id), F.col("seq") < through
+        judged = write_and_read(self.spark, self._judged(waiting.where(passed), through), batch_path(f"{self.state_dir}/judged", batch_id))
+        write_table(judged.where("outcome IS NOT NULL"), batch_path(self.out_dir, batch_id))
+        write_table(judged.where("outcome IS NULL").select(LOG_COLS)
+                    .unionByName(waiting.where(F.coalesce(~passed, F.lit(True))).select(LOG_COLS)), held)
+
+
+ENRICHED_ORDER = "order_id STRING, user_id STRING, order_seq BIGINT, profile STRING, profile_seq BIGINT, through BIGINT"
+ENRICHED_ORDER_COLS = [c.split()[0] for c in ENRICHED_ORDER.split(", ")[:-1]]
+
+
+def enriched_orders(spark: SparkSession, work_dir: str) -> UpsertTable:
+    """The orders that `maintain_orders` keeps; removed ones have a NULL user."""
+    return UpsertTable(spark, f"{work_dir}/enriched", ENRICHED_ORDER, "order_id", ("through",))
+
+
+def maintain_orders(orders: DataFrame, changes: DataFrame, work_dir: str, **kw):
+    """Keep orders with their user's current profile up to date as both logs change.
+
+    Both are changelogs, stored by key. A batch looks again at the orders
+    it holds and at those of users it changes. Rows that come out different
+    are put into the stored table (see `enriched_orders`) and published below `work_dir`/published as
+    keyed records: the order as JSON, NULL for a removed one. A batch repeated after a crash
+    starts from the tables as the one before left them.
+    """
+    spark, table = orders.sparkSession, enriched_orders(orders.sparkSession, work_dir)
+    last_orders, users = key_state(spark, f"{work_dir}/orders"), key_state(spark, f"{work_dir}/users")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        path = batch_path(f"{work_dir}/arrived", batch_id)
+        write_table(batch, path)
+        fresh = spark.read.schema(batch.schema).parquet(path)
+        users.upsert(_changes(fresh), batch_id)
+        last_orders.upsert(fresh.where("side = 1"), batch_id)
+        own = fresh.where("side = 1").select("key").distinct().withColumn("_own", F.lit(True))
+        named = _changes(fresh).select(F.col("key").alias("value")).distinct().withColumn("_named", F.lit(True))
+        touched = last_orders.read(batch_id).join(own, "key", "left").join(named, "value", "left").where("_own OR _named")
+        now = enrich(touched.select(F.col("key").alias("order_id"), F.col("value").alias("user_id"),
+                                    F.when(F.col("value").isNotNull(), F.col("seq")).alias("order_seq")),
+                     cl.live_table(users.read(batch_id)), "user_id", "left")
+        row = F.struct(*ENRICHED_ORDER_COLS[1:])
+        before = table.read(batch_id - 1).select("order_id", row.alias("_before"))
+        nothing = F.struct(*[F.lit(None).cast(now.schema[c].dataType).alias(c) for c in ENRICHED_ORDER_COLS[1:]])
+        changed = write_and_read(
+            spark, now.join(before, "order_id", "left").where(~row.eqNullSafe(F.coalesce("_before", nothing))).select(ENRICHED_ORDER_COLS),
+            batch_path(f"{work_dir}/changed", batch_id))
+        publish(changed.select(F.lit(ENRICHED_ORDERS_TOPIC).alias("topic"), F.col("order_id").alias("key"),
+                               F.when(F.col("user_id").isNotNull(), F.to_json(row)).alias("value")),
+                batch_path(f"{work_dir}/published", batch_id), order_col="key")
+        table.upsert(changed.withColumn("through", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return run_foreach_batch(_tagged(changes, orders), step, f"{work_dir}/checkpoint", **kw)
+
+
 def enrich_live(changes: DataFrame, purchases: DataFrame, state_dir: str, out_dir: str,
                 checkpoint: str, **kw):
     """The job as it runs live: each micro-batch first applies its changes to

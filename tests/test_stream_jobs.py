@@ -31,6 +31,8 @@ WHOLE = [
      J.ENRICH_ORDERED_STREAM_INNER_SQL),
     ("enrich_purchases_ordered_stream", J.enrich_purchases_ordered_stream,
      J.ENRICH_PURCHASES_ORDERED_STREAM_SQL),
+    ("enrich_wait_for_profile_stream", J.enrich_wait_for_profile_stream, J.ENRICH_WAIT_FOR_PROFILE_STREAM_SQL),
+    ("maintain_enriched_orders_stream", J.maintain_enriched_orders_stream, J.MAINTAIN_ENRICHED_ORDERS_STREAM_SQL),
     ("write_enriched_sink", J.write_enriched_sink, J.WRITE_ENRICHED_SINK_SQL),
 ]
 
@@ -124,6 +126,26 @@ def test_send_time_stream_for_logs_cut_at_different_points(spark, odd, changes_a
     assert_same(found, odd, J.ENRICH_PURCHASES_ORDERED_STREAM_SQL)
 
 
+def test_waiting_purchases_and_order_table_across_cuts(spark, odd, tmp_path):
+    """Profiles come late, orders and purchases early, with a restart after each piece."""
+    folder, parts = _stage(odd, [logs.CHANGES, logs.PURCHASES, logs.ORDER_REFS], _cuts(odd, 3))
+    arrivals = [{logs.CHANGES: (0,), logs.PURCHASES: (0, 1), logs.ORDER_REFS: (0, 1)},
+                {logs.CHANGES: (1, 2), logs.PURCHASES: (2,), logs.ORDER_REFS: (2,)}]
+    for last, step in enumerate(arrivals):
+        for name, pieces in step.items():
+            for piece in pieces:
+                _publish(folder, {name: parts[name]}, piece)
+        waited = J.enrich_wait_for_profile_stream(spark, folder, work_dir=str(tmp_path / "waiting"), logs_ended=bool(last))
+        orders = J.maintain_enriched_orders_stream(spark, folder, str(tmp_path / "orders"))
+    assert_same(waited, odd, J.ENRICH_WAIT_FOR_PROFILE_STREAM_SQL)
+    assert_same(orders, odd, J.MAINTAIN_ENRICHED_ORDERS_STREAM_SQL)
+    # The last record published for each order is its row in the table; removed orders have none.
+    sent = spark.read.option("basePath", str(tmp_path / "orders/published")).parquet(str(tmp_path / "orders/published"))
+    last_sent = sent.groupBy("key").agg({"b": "max"}).withColumnRenamed("max(b)", "b").join(sent, ["key", "b"])
+    assert last_sent.count() == sent.select("key").distinct().count()
+    assert {r.key for r in last_sent.where("value IS NOT NULL").collect()} == {r.order_id for r in orders.collect()}
+
+
 def test_early_purchase_sees_the_version_of_its_time(spark, tmp_path):
     """Changes at 10 and 30 come first, the purchase sent between them later."""
     def put(name, step, rows):
