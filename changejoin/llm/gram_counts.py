@@ -28,6 +28,8 @@ BLOCK_BYTES, PART_BYTES = 4_000_000, 12_000_000
 #: Bits of a hash that are compared within a partition. Partitions stay the same
 #: size as the corpus grows, and so does the chance that two n-grams are mixed up.
 KEY_BITS = 48
+#: Beyond this many counting partitions (2 to this power) they grow instead: what is left of a hash's 64 bits.
+MOST_POWER = 64 - KEY_BITS
 #: Rows with totals of the whole partition carry this in place of a block.
 SUMMARY = -1
 
@@ -65,6 +67,11 @@ def distinct(keys: np.ndarray, power: int) -> np.ndarray:
     return _cut(keys, power)
 
 
+def partition_power(size: int) -> int:
+    """Counting partitions for `size` bytes of text, as a power of two."""
+    return min(MOST_POWER, int(np.ceil(np.log2(max(1, size / PART_BYTES)))))
+
+
 def _send(grams: Callable, power: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +96,7 @@ def _total(table: pa.Table) -> pa.Table:
     found, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
     totals = np.bincount(at, counts, len(found))
-    answer = np.minimum(totals, 2 ** 32 - 1).astype("<u4")[at]
+    answer = totals.astype("<u8")[at]
     ends = np.cumsum([len(k) // (KEY_BITS // 8) for k in table["keys"].to_pylist()]).tolist()
     answers = [answer[a:b].tobytes() for a, b in zip([0, *ends], ends)]
     # An even hash is a single word: the sum and number of those seen go into the summary.
@@ -115,7 +122,7 @@ class CountedBlocks:
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.blocks = self._store(columns.mapInArrow(returns_memory(_blocks), "block long, bytes long, content binary"), f"{run}/blocks")
         size = spark.table(self.blocks).agg(F.sum("bytes")).first()[0] or 0
-        self.power = max(0, int(np.ceil(np.log2(max(1, size / PART_BYTES)))))
+        self.power = partition_power(size)
         answers = (spark.table(self.blocks).select("block", "content")
                    .mapInArrow(_send(grams, self.power), "part int, block long, keys binary, counts binary")
                    .groupBy("part").applyInArrow(_total, "block long, part int, totals binary"))
@@ -144,7 +151,7 @@ class CountedBlocks:
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, content, totals, *more in zip(*batch.columns):
-                    out = work(unpack_block(content.as_py()), np.frombuffer(b"".join(totals.as_py()), "<u4"), *(m.values for m in more))
+                    out = work(unpack_block(content.as_py()), np.frombuffer(b"".join(totals.as_py()), "<u8"), *(m.values for m in more))
                     if keep_block:
                         out = out.append_column("block", pa.array([block.as_py()] * len(out), pa.int64()))
                     yield out

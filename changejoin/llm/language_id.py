@@ -1,15 +1,16 @@
 """Language identification: the family first, then the language within it.
 
 A text is described by how often its letters follow one another in threes.
-Linear support vector machines tell each language family from the others; for
-the winning family, one machine per language tells it from its relatives
-alone, so the differences between close languages aren't drowned by those
-between distant ones.
+Linear support vector machines tell each language family from the others.
+Within the winning family there is a machine for every pair of languages, and
+they vote: each learns the differences between two close languages alone,
+which those between distant ones would drown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -68,19 +69,37 @@ def _svm(x: np.ndarray, positive: np.ndarray, ridge: float = 1e-3, steps: int =
 
 
 class FamilyTree:
-    """The trained machines: one per family and, in families of several, one per language."""
+    """The trained machines: one per family and, within a family, one per pair of languages."""
 
     def __init__(self, x: np.ndarray, langs: np.ndarray):
         self.families = sorted({family_of(str(lang)) for lang in langs})
         self.members = {f: sorted(lang for lang in set(langs.tolist()) if family_of(lang) == f) for f in self.families}
         of = np.array([family_of(str(lang)) for lang in langs])
         self.top = self._one_versus_rest(x, of, self.families)
-        self.within = {f: self._one_versus_rest(x[of == f], langs[of == f], m) for f, m in self.members.items()}
+        self.within = {f: self._one_versus_one(x[of == f], langs[of == f], m) for f, m in self.members.items()}
 
     @staticmethod
     def _one_versus_rest(x: np.ndarray, label: np.ndarray, labels: list[str]) -> np.ndarray | None:
         return np.column_stack([_svm(x, label == one) for one in labels]) if len(labels) > 1 else None
 
+    @staticmethod
+    def _one_versus_one(x: np.ndarray, label: np.ndarray, labels: list[str]) -> dict[tuple[int, int], np.ndarray]:
+        """For each pair of labels a machine that is positive for the first."""
+        either = {(a, b): (label == labels[a]) | (label == labels[b]) for a, b in combinations(range(len(labels)), 2)}
+        return {(a, b): _svm(x[rows], label[rows] == labels[a]) for (a, b), rows in either.items()}
+
+    @staticmethod
+    def _vote(x: np.ndarray, machines: dict[tuple[int, int], np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The winner of each row and the mean vote for it; a machine splits its vote by how sure it is."""
+        if n == 1:
+            return np.zeros(len(x), int), np.ones(len(x))
+        votes = np.zeros((len(x), n))
+        for (a, b), machine in machines.items():
+            first = 1 / (1 + np.exp(-8 * np.clip(x @ machine, -5, 5).astype(float)))
+            votes[:, a] += first
+            votes[:, b] += 1 - first
+        return votes.argmax(1), votes.max(1) / (n - 1)
+
     @staticmethod
     def _choose(x: np.ndarray, machines: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The winner of each row and its share of all machines' votes."""
@@ -94,7 +113,7 @@ class FamilyTree:
         lang = np.full(len(x), UNDETERMINED, object)
         for k, name in enumerate(self.families):
             if len(rows := np.flatnonzero(family == k)):
-                best, sure = self._choose(x[rows], self.within[name])
+                best, sure = self._vote(x[rows], self.within[name], len(self.members[name]))
                 lang[rows] = np.array(self.members[name], object)[best]
                 score[rows] *= sure
         return lang, score

@@ -7,9 +7,11 @@ That backoff counts every expression once for each class it occurs in, however
 often; rare expressions thus get nearly the same probability from both models,
 and only repeated ones tell the classes apart.
 
-A text is scored by its log-likelihood ratios: that of its most telling
-expression, the runner-up, and the mean over all its words. A logistic curve
-over these, fitted on texts the models haven't seen, gives the score.
+A text is scored by the difference of its two log-likelihoods, each normalised
+by the number of its expressions, seen before or not. In a long text a single
+insult hardly moves that, so the ratios of its telling expressions count as
+well: the two largest, and their sum in relation to the text's length. A logistic curve over these, fitted on texts the models haven't
+seen, gives the score.
 """
 
 from __future__ import annotations
@@ -28,12 +30,14 @@ from changejoin.sources.sinks import write_and_read
 DISCOUNT = 0.75
 #: Beginnings of a word from this many bytes on are expressions; longer ones than LONGEST are not.
 SHORTEST, LONGEST = 4, 12
-#: Only expressions this much likelier in toxic texts (log ratio) and this frequent are kept as evidence.
+#: An expression this much likelier in toxic texts (log ratio) and this frequent there can be telling by itself.
 MIN_RATIO, MIN_COUNT = 1.0, 3
+#: What the logistic curve is fitted on.
+EVIDENCE = ("top", "second", "telling", "difference")
 
 
-def _expressions(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct expressions of a run of texts: (hash, row), and the number of words of each row."""
+def _expressions(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct expressions of a run of texts: (hash, row)."""
     words = Words(raw, bounds, NOT_LETTER)
     whole = words.hashes()
     seen = whole ^ (words.rows.astype(np.uint64) << np.uint64(1))  # each word once per text
@@ -44,7 +48,7 @@ def _expressions(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         longer = first[length > size]
         found.append(words.prefix_hashes(longer, size))
         rows.append(words.rows[longer])
-    return np.concatenate(found), np.concatenate(rows), np.diff(words.bounds)
+    return np.concatenate(found), np.concatenate(rows)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
         for first, last, raw, bounds in slices(batch.column(0)):
-            found, rows, _ = _expressions(raw, bounds)
+            found, rows = _expressions(raw, bounds)
             keys, at = np.unique(found, return_inverse=True)
             # The same expression may begin several words of a text: count it once there.
             pairs = np.unique(at.astype(np.int64) * (last - first) + rows)
@@ -62,16 +66,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   for t in (True, False))], ["key", "toxic", "ordinary"])
 
 
-def _evidence(keys: np.ndarray, ratios: np.ndarray):
-    """Per text: the two largest log ratios and their mean over all words."""
+def _evidence(keys: np.ndarray, ratios: np.ndarray, telling: np.ndarray, unseen: float):
+    """Per text the `EVIDENCE`: the two largest log ratios of telling expressions, their sum per
+    expression, and the mean ratio of all expressions; those in neither model have the ratio `unseen`."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros((3, len(batch)))
+            out = np.zeros((len(EVIDENCE), len(batch)))
             for first, last, raw, bounds in slices(batch.column(1)):
-                found, rows, n_words = _expressions(raw, bounds)
-                at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-                hit = np.flatnonzero(keys[at] == found) if len(keys) else np.zeros(0, int)
-                ratio, row = ratios[at[hit]] if len(keys) else np.zeros(0), rows[hit]
+                found, rows = _expressions(raw, bounds)
+                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                seen = keys[at] == found
+                every = np.where(seen, ratios[at], unseen)
+                hit, size = seen & telling[at], np.maximum(np.bincount(rows, minlength=last - first), 1)
+                out[2, first:last] = np.bincount(rows[hit], every[hit], last - first) / size
+                out[3, first:last] = np.bincount(rows, every, last - first) / size
+                ratio, row = every[hit], rows[hit]
                 order = np.lexsort((-ratio, row))
                 ratio, row = ratio[order], row[order]
                 start = np.searchsorted(row, np.arange(last - first + 1))
@@ -79,8 +88,7 @@ def _evidence(keys: np.ndarray, ratios: np.ndarray):
                 out[0, first + some] = ratio[start[some]]
                 more = np.flatnonzero(np.diff(start) > 1)
                 out[1, first + more] = ratio[start[more] + 1]
-                out[2, first:last] = np.bincount(row, ratio, last - first) / np.maximum(n_words, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, out)], ["id", "top", "second", "mean"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, out)], ["id", *EVIDENCE])
     return measure
 
 
@@ -130,18 +138,19 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, max
         kept = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / n[f"{c}_sum"]
         return F.log(kept + DISCOUNT * n[f"{c}_types"] / n[f"{c}_sum"] * shared)
 
-    # At most a third of the expressions of a bounded sample: a few megabytes.
-    model = (counts.withColumn("ratio", log_probability("toxic") - log_probability("ordinary"))
-             .where((F.col("ratio") >= MIN_RATIO) & (F.col("toxic") >= MIN_COUNT)).select("key", "ratio").toPandas())
+    # The expressions of a bounded sample, 17 bytes each.
+    ratio = log_probability("toxic") - log_probability("ordinary")
+    model = counts.select("key", ratio.alias("ratio"), ((ratio >= MIN_RATIO) & (F.col("toxic") >= MIN_COUNT)).alias("telling")).toPandas()
     keys = model["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    measure = _evidence(keys[order], model["ratio"].to_numpy(float)[order])
+    backoff = [n[f"{c}_types"] / n[f"{c}_sum"] for c in ("toxic", "ordinary")]
+    measure = _evidence(keys[order], model["ratio"].to_numpy(float)[order], model["telling"].to_numpy(bool)[order],
+                        float(np.log(backoff[0] / backoff[1])))
 
-    seen = fit.select(F.col("toxic").cast("int").alias("id"), "text").mapInArrow(
-        measure, "id int, top double, second double, mean double").toPandas()
-    weights = _logistic(seen[["top", "second", "mean"]].to_numpy(), seen["id"].to_numpy(float))
+    columns = "".join(f", {c} double" for c in EVIDENCE)
+    seen = fit.select(F.col("toxic").cast("int").alias("id"), "text").mapInArrow(measure, "id int" + columns).toPandas()
+    *weights, constant = _logistic(seen[list(EVIDENCE)].to_numpy(), seen["id"].to_numpy(float)).tolist()
     kind = docs.schema[id_col].dataType.simpleString()
-    measured = docs.select(F.col(id_col).alias("id"), text(text_col).alias("text")).mapInArrow(
-        measure, f"id {kind}, top double, second double, mean double")
-    total = sum((F.col(c) * float(w) for c, w in zip(("top", "second", "mean"), weights)), F.lit(float(weights[3])))
+    measured = docs.select(F.col(id_col).alias("id"), text(text_col).alias("text")).mapInArrow(measure, f"id {kind}" + columns)
+    total = sum((F.col(c) * w for c, w in zip(EVIDENCE, weights)), F.lit(constant))
     return measured.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-total))).alias("score"))
