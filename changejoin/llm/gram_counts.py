@@ -97,15 +97,27 @@ def _total(table: pa.Table) -> pa.Table:
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
     totals = np.bincount(at, counts, len(found))
     answer = totals.astype("<u8")[at]
+    low, high = answer.astype("<u4"), (answer >> np.uint64(32)).astype("<u4")
     ends = np.cumsum([len(k) // (KEY_BITS // 8) for k in table["keys"].to_pylist()]).tolist()
-    answers = [answer[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+    spans = list(zip([0, *ends], ends))
+    answers = [low[a:b].tobytes() for a, b in spans]
+    above = [high[a:b].tobytes() if high[a:b].any() else b"" for a, b in spans]
     # An even hash is a single word: the sum and number of those seen go into the summary.
     single = (found & np.uint64(1)) == 0
     summary = np.array([totals[single].sum(), (totals[single] > 0).sum()], "<i8").tobytes()
     part = table["part"][0].as_py() if len(table) else 0
     return pa.table({"block": pa.array([*table["block"].to_pylist(), SUMMARY], pa.int64()),
                      "part": pa.array([part] * (len(answers) + 1), pa.int32()),
-                     "totals": pa.array([*answers, summary], pa.binary())})
+                     "totals": pa.array([*answers, summary], pa.binary()), "above": pa.array([*above, b""], pa.binary())})
+
+
+def joined_totals(low: list[bytes], above: list[bytes]) -> np.ndarray:
+    """Totals from their lower halves and, where a part has any, their upper ones: few n-grams need those."""
+    totals = np.frombuffer(b"".join(low), "<u4")
+    if not any(above):
+        return totals
+    upper = np.frombuffer(b"".join(u or bytes(len(part)) for part, u in zip(low, above)), "<u4")
+    return totals + (upper.astype(np.uint64) << np.uint64(32))
 
 
 class CountedBlocks:
@@ -125,9 +137,9 @@ class CountedBlocks:
         self.power = partition_power(size)
         answers = (spark.table(self.blocks).select("block", "content")
                    .mapInArrow(_send(grams, self.power), "part int, block long, keys binary, counts binary")
-                   .groupBy("part").applyInArrow(_total, "block long, part int, totals binary"))
-        answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("totals"))
-        self.totals = self._store(answers.select("block", "totals.totals"), f"{run}/totals")
+                   .groupBy("part").applyInArrow(_total, "block long, part int, totals binary, above binary"))
+        answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals", "above"))).alias("totals"))
+        self.totals = self._store(answers.select("block", "totals.totals", "totals.above"), f"{run}/totals")
 
     def _store(self, rows: DataFrame, path: str) -> str:
         table = f"blocks_{uuid.uuid4().hex[:12]}"
@@ -150,13 +162,13 @@ class CountedBlocks:
         """
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, content, totals, *more in zip(*batch.columns):
-                    out = work(unpack_block(content.as_py()), np.frombuffer(b"".join(totals.as_py()), "<u8"), *(m.values for m in more))
+                for block, content, totals, above, *more in zip(*batch.columns):
+                    out = work(unpack_block(content.as_py()), joined_totals(totals.as_py(), above.as_py()), *(m.values for m in more))
                     if keep_block:
                         out = out.append_column("block", pa.array([block.as_py()] * len(out), pa.int64()))
                     yield out
         both = self.spark.table(self.blocks).join(self.spark.table(self.totals).hint("merge"), "block")
-        columns = ["block", "content", "totals"]
+        columns = ["block", "content", "totals", "above"]
         if wanted is not None:
             both, columns = both.join(wanted.hint("merge"), "block"), [*columns, "wanted"]
         return both.select(*columns).mapInArrow(returns_memory(each), schema + ", block long" * keep_block)

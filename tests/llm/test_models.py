@@ -11,9 +11,12 @@ def test_totals_beyond_32_bits_are_exact():
     keys = b"".join(int(k).to_bytes(gram_counts.KEY_BITS // 8, "little") for k in (2, 5))
     counts = np.array([2 ** 32 - 1, 7], "<u4").tobytes()
     found = gram_counts._total(pa.table({"part": pa.array([0] * 3, pa.int32()), "block": [1, 2, 3], "keys": [keys] * 3, "counts": [counts] * 3}))
-    totals = dict(zip(found["block"].to_pylist(), found["totals"].to_pylist()))
-    assert [np.frombuffer(totals[b], "<u8").tolist() for b in (1, 2, 3)] == [[3 * (2 ** 32 - 1), 21]] * 3
-    assert np.frombuffer(totals[gram_counts.SUMMARY], "<i8").tolist() == [3 * (2 ** 32 - 1), 1]
+    *blocks, summary = zip(*(found[c].to_pylist() for c in ("block", "totals", "above")))
+    assert [gram_counts.joined_totals([low], [above]).tolist() for _, low, above in blocks] == [[3 * (2 ** 32 - 1), 21]] * 3
+    small = np.array([8, 9], "<u4").tobytes()
+    assert gram_counts.joined_totals([small, blocks[0][1]], [b"", blocks[0][2]]).tolist() == [8, 9, 3 * (2 ** 32 - 1), 21]
+    assert gram_counts.joined_totals([small], [b""]).tolist() == [8, 9]
+    assert np.frombuffer(summary[1], "<i8").tolist() == [3 * (2 ** 32 - 1), 1]
 
 
 def test_counting_partitions_never_use_more_than_the_bits_left():
