@@ -41,14 +41,15 @@ def refresh_enriched_table(spark: SparkSession, data_dir: str, cut: int = FIRST_
     ('insert' or 'update'), key and value.
     """
     base = out_dir or new_run_dir(spark, "refreshed_output")
-    table, changes, purchases = stored_left_output(spark, base), delivered_changes(spark, data_dir), logs.read_purchases(spark, data_dir)
+    table, changes = stored_left_output(spark, base), delivered_changes(spark, data_dir)
+    purchases = logs.read_purchases(spark, data_dir).drop("ts")
     joinable = F.col("key").isNotNull() & F.col("value").isNotNull()
     unjoined = ["rec_id", "key", F.col("value").alias("purchase"), F.lit(None).cast("string").alias("value")]
     if not table.versions():
         first = first_delivery(purchases.where(F.col("seq") <= cut))
         filled = enrich(first.where(joinable).withColumnRenamed("value", "purchase"), cl.table_as_of(changes, cut), "key", "left").select(
             "rec_id", "key", "purchase", left_text("purchase", "profile").alias("value"))
-        table.upsert(filled.union(first.where(~joinable).select(unjoined)).withColumn("through", F.lit(cut)), cut)
+        table.upsert(filled.union(first.where(~joinable).select(unjoined)).withColumn("through", F.lit(cut)), cut, distinct=True)
     cut = table.versions()[-1]
     newest = max(log.agg(F.max("seq")).first()[0] or cut for log in (purchases, logs.read_changes(spark, data_dir)))
     stored = table.read()
@@ -56,7 +57,7 @@ def refresh_enriched_table(spark: SparkSession, data_dir: str, cut: int = FIRST_
                            f"{base}/new-purchases/after={cut}")
     found = outputs.output_changes(stored.where("value IS NOT NULL").select("rec_id", "key", "purchase"), fresh.where(joinable), changes, cut)
     found = write_and_read(spark, found, f"{base}/changes/after={cut}")
-    table.upsert(found.drop("action").union(fresh.where(~joinable).select(unjoined)).withColumn("through", F.lit(newest)), newest)
+    table.upsert(found.drop("action").union(fresh.where(~joinable).select(unjoined)).withColumn("through", F.lit(newest)), newest, distinct=True)
     return found.drop("purchase")
 
 

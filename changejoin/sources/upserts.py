@@ -75,31 +75,44 @@ class UpsertTable:
         rows = self._rows(layers)
         return (self._latest(rows) if any(len(x) > 1 for x in layers.values()) else rows).drop("part")
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Put `rows` in; `version` numbers upserts and must grow. Rows without a key are left out."""
+    def upsert(self, rows: DataFrame, version: int, distinct: bool = False) -> None:
+        """Put `rows` in; `version` numbers upserts and must grow. Rows without a key are left out.
+
+        `distinct` says that `rows` has each key once. If the table has rows already, `rows` is then read
+        twice and should be stored: parts about to be folded are written only once, new rows and older ones together.
+        """
         if version in self.versions():
             return
         layers = self._layers(version - 1)
         part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
         added = f"{version:019d}"
         columns = [c.split()[0] for c in self.schema.split(",")]
-        self._write(self._latest(rows.where(F.col(self.key).isNotNull()).select(*columns, part.alias("part"))), added)
-        fresh = {p: [[added, None]] for p in range(self.parts)}
-        fold, found = {}, self._rows(fresh).groupBy("part").count().collect()
-        for p, count in found:
+        rows = rows.where(F.col(self.key).isNotNull()).select(*columns, part.alias("part"))
+        written = not (distinct and layers)
+        if written:
+            # A key with many new rows is reduced before they are dealt out.
+            self._write(rows if distinct else self._latest(rows), added)
+            rows = self._rows({p: [[added, None]] for p in range(self.parts)})
+        fold = {}
+        for p, count in rows.groupBy("part").count().collect():
             older = layers.setdefault(p, [])
             total, first = count, len(older)
             while first and older[first - 1][1] <= 2 * total:
                 first -= 1
                 total += older[first][1]
             if first < len(older):
-                fold[p] = older[first:] + [[added, count]]
+                fold[p] = older[first:]
                 layers[p] = older[:first] + [[f"{added}-folded", total]]
             else:
                 older.append([added, count])
+        folded = F.col("part").isin(list(fold))
+        if not written:
+            self._write(rows.where(~folded), added)
         if fold:
-            self._write(self._latest(self._rows(fold)), f"{added}-folded")
+            self._write(self._rows(fold).unionByName(rows.where(folded)), f"{added}-folded", reduce=True)
         put_note(self.spark, f"{self.path}/_finished", added, json.dumps({"parts": self.parts, "layers": layers}))
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
-        write_table(rows.repartition(self.parts, "part"), f"{self.path}/layer={layer}", partition_by=["part"])
+    def _write(self, rows: DataFrame, layer: str, reduce: bool = False) -> None:
+        """Store a layer; with `reduce` only the last row of each key, which needs no further shuffle."""
+        dealt = rows.repartition(self.parts, "part")
+        write_table(self._latest(dealt) if reduce else dealt, f"{self.path}/layer={layer}", partition_by=["part"])

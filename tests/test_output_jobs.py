@@ -47,6 +47,14 @@ def test_refreshed_table_equals_a_full_run_however_often_it_is_refreshed(spark,
     assert again.count() == 0
 
 
+def test_refreshing_writes_each_part_once(spark, sf0001, tmp_path):
+    """New rows that are folded into older ones at once aren't stored by themselves first."""
+    J.refresh_enriched_table(spark, sf0001, out_dir=str(tmp_path))
+    parts = {layer.name: {p.name for p in layer.glob("part=*")} for layer in (tmp_path / "left").glob("layer=*")}
+    folded = [name for name in parts if name.endswith("-folded")]
+    assert folded and all(parts[name] and not parts[name] & parts[name.removesuffix("-folded")] for name in folded)
+
+
 def test_unchanged_profiles_touch_nothing(spark):
     rows = [("a", 1, "x"), ("a", 5, "x"), ("b", 1, "x"), ("b", 5, None), ("b", 6, "x"), ("c", 2, None), ("c", 7, None),
             ("d", 1, ""), ("d", 5, None), ("e", 6, ""), (None, 6, "x"), ("f", 1, "x"), ("f", 3, "y")]

@@ -42,6 +42,16 @@ def test_table_equals_a_dictionary_after_every_upsert(spark, tmp_path):
     assert most <= 5  # folding keeps few layers
 
 
+def test_upserts_of_distinct_keys_equal_others(spark, tmp_path):
+    tables = [UpsertTable(spark, f"{tmp_path}/{i}", SCHEMA, "key", ("seq",), parts=4) for i in range(2)]
+    for version, (first, n) in enumerate([(0, 60), (50, 40), (10, 3), (12, 1), (200, 0), (0, 90)]):
+        rows = [(f"k{i}", version * 100 - 150 * (i % 5 == 0), f"v{version}.{i}") for i in range(first, first + n)] + [(None, 1, "x")]
+        for i, table in enumerate(tables):
+            table.upsert(_rows(spark, rows), version, distinct=i == 1)
+        assert _table(tables[0].read()) == _table(tables[1].read())
+        assert tables[0]._layers(None) == tables[1]._layers(None)
+
+
 def test_an_upsert_writes_only_parts_that_it_touches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, "key", ("seq",), parts=8)
     table.upsert(_rows(spark, [(f"k{i}", i, "x") for i in range(200)]), 0)
