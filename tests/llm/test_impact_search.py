@@ -47,6 +47,15 @@ def test_few_vectors_are_left_to_score_exactly():
     assert set(best) <= set(possible) and len(possible) < 60
 
 
+def test_few_vectors_are_left_even_without_near_copies():
+    x = np.floor(np.random.default_rng(3).normal(size=(4000, 64)) * 8).astype(np.int64)
+    block = impact_search.ImpactBlock(np.arange(4000), x, np.argsort(x, axis=0, kind="stable").T.astype(np.uint16))
+    for i in range(20):
+        possible = block._possible(x[i], 20, np.arange(4000) != i)
+        scores = np.delete(x @ x[i], i)
+        assert set(np.flatnonzero(x @ x[i] >= np.sort(scores)[-20])) - {i} <= set(possible) and len(possible) < 400
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 2]), (1, [1, 3]), (2, []), (3, None), (None, [1, 1]), (4, [-1, -1, 5]), (5, [None, 1]), (6, [0, 0])]
     table = spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("x"))
