op7_near_duplicates: look up shingle totals by sorting

Symptom: Weighing shingles took more CPU than building them, and it is done twice for each block of texts.
Evidence: On 8 MB of text in one process, weights took 979 ms and the shingles themselves 289 ms. Nearly all of it was np.unique, which fills a hash table when asked for distinct values only, and the binary search after it.
Fix: Ask np.unique for the place of each shingle as well. It then sorts, and the places replace the search. Weights are the same.
Effect: at 0.6 GB of input CPU 1215 -> 1075 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7287 -> 2932 s, shuffle 25.69 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 27.44 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 740 -> 917 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -79,8 +79,10 @@ class Shingles:
         self.cut = distinct(self.gram, power)
 
     def weights(self, totals: np.ndarray, n_docs: int) -> np.ndarray:
-        keys = np.unique(self.cut)
-        seen = totals[np.searchsorted(keys, self.cut)]
+        # Totals are in the order of the block's distinct shingles. Asked for the places too, numpy sorts;
+        # for the distinct values alone it fills a hash table, which takes ten times as long.
+        _, at = np.unique(self.cut, return_inverse=True)
+        seen = totals[at]
         rarity = 1 - np.log(np.maximum(seen, 1)) / np.log(max(n_docs, 2))
         return (self.times * (1 + IDF_SHARE * np.clip(rarity, 0, 1))).astype(np.float32)
 
