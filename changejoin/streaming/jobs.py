@@ -24,17 +24,19 @@ from changejoin.streaming.delivery import delivery_updates, new_deliveries
 from changejoin.streaming.runner import batch_path, run_foreach_batch, run_to_files
 
 
-def _landed_batch(spark: SparkSession, batch: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
+def _landed_batch(spark: SparkSession, batch: DataFrame, columns: list[str], folder: str, batch_id: int,
+                  partition_by: list[str] | None = None) -> DataFrame:
     """Store the records a micro-batch delivers and return them read back.
 
     The stored batch is a durable cut of the lineage. It is read through the
     job's own session, as a micro-batch's session plans without adaptive
     execution: the joins that follow are planned by measured sizes, and a hot
-    buyer is split. A retried batch overwrites its folder.
+    buyer is split. A retried batch overwrites its folder. `partition_by` names
+    the last of `columns`, if readers want only the files of some of their values.
     """
-    path = batch_path(folder, batch_id)
-    write_table(new_deliveries(batch, columns), path)
-    return spark.read.parquet(path)
+    path, delivered = batch_path(folder, batch_id), new_deliveries(batch, columns)
+    write_table(delivered, path, partition_by)
+    return spark.read.schema(delivered.schema).parquet(path)
 
 
 def _delivered_dir(checkpoint: str) -> str:
@@ -293,8 +295,11 @@ class SendTimeEnrichment:
     def _scan(self, purchases: DataFrame) -> tuple[DataFrame, dict]:
         """The versions of the purchases' keys, and how an ordered scan over both is cut."""
         known = self.versions.read().join(purchases.select("key").distinct(), "key", "left_semi")
+        heavy = heavy_keys(purchases, "key")
+        if heavy is not None and heavy.isEmpty():  # every key stays whole
+            return known, {"width": 1, "buckets": 1}
         width, buckets = bucket_plan(purchases.select(F.col("seq").alias("_t")), "_t")
-        return known, {"width": width, "buckets": buckets, "heavy": heavy_keys(purchases, "key") if buckets > 1 else None}
+        return known, {"width": width, "buckets": buckets, "heavy": heavy}
 
     def _write(self, purchases: DataFrame, path: str) -> None:
         known, cut = self._scan(purchases)
@@ -306,7 +311,7 @@ class SendTimeEnrichment:
         if name in notes(self.spark, f"{self.state_dir}/_reached"):
             return
         _, reached, held = self._last(batch_id)
-        fresh = _landed_batch(self.spark, batch, [*LOG_COLS, "side"], f"{self.state_dir}/delivered", batch_id)
+        fresh = _landed_batch(self.spark, batch, [*LOG_COLS, "side"], f"{self.state_dir}/delivered", batch_id, ["side"])
         self.versions.upsert(_changes(fresh), batch_id)
         for r in fresh.where("side = 0").groupBy("log_partition").agg(F.max("seq").alias("seq")).collect():
             reached[str(r.log_partition)] = max(r.seq, reached.get(str(r.log_partition), r.seq))

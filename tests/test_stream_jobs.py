@@ -146,6 +146,22 @@ def test_waiting_purchases_and_order_table_across_cuts(spark, odd, tmp_path):
     assert {r.key for r in last_sent.where("value IS NOT NULL").collect()} == {r.order_id for r in orders.collect()}
 
 
+def test_both_logs_are_stored_apart_and_scanned_whole(spark, tmp_path, monkeypatch):
+    """No key is heavy, so none is cut. Copies, rows without key or value and a batch of one log alone change nothing."""
+    def put(name, step, rows):
+        table = spark.createDataFrame([(i, s, None, 0, s, k, v) for i, s, k, v in rows], logs.LOG_SCHEMA)
+        pq.write_table(table.toArrow(), f"{tmp_path}/{name}-{step}.parquet")
+
+    monkeypatch.setattr(S, "bucket_plan", None)
+    put(logs.CHANGES, 0, [(1, 10, "u", "old"), (1, 10, "u", "old"), (2, 11, None, "nobody")])
+    put(logs.PURCHASES, 0, [(7, 12, "u", "x"), (7, 12, "u", "x"), (8, 13, None, "x"), (9, 14, "u", None), (6, 15, "other", "x")])
+    J.enrich_ordered_stream_inner(spark, str(tmp_path), f"{tmp_path}/work", logs_ended=False)
+    put(logs.PURCHASES, 1, [(7, 12, "u", "x"), (5, 16, "u", "y")])
+    found = J.enrich_ordered_stream_inner(spark, str(tmp_path), f"{tmp_path}/work")
+    assert sorted((r.rec_id, r.profile) for r in found.collect()) == [(5, "old"), (7, "old")]
+    assert {"side=0", "side=1"} <= set(os.listdir(f"{tmp_path}/work/state/delivered/b={0:012d}"))
+
+
 def test_early_purchase_sees_the_version_of_its_time(spark, tmp_path):
     """Changes at 10 and 30 come first, the purchase sent between them later."""
     def put(name, step, rows):
