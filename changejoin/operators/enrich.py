@@ -11,6 +11,8 @@ event with a NULL lookup key never matches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,23 +87,27 @@ def enrich_afterwards(events: DataFrame, changes: DataFrame, how: str = "left",
                        tiebreak=("_rlp", "_rlo"), keyed=True, **kw).drop("_rev", "version_exists", "version_deleted")
 
 
-def enrich_waiting(purchases: DataFrame, changes: DataFrame, wait: int, through: int | None = None, **kw) -> DataFrame:
+def enrich_waiting(purchases: DataFrame, changes: DataFrame, wait: int, through: int | None = None,
+                   store: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows, **kw) -> DataFrame:
     """Give each purchase its profile when sent or, lacking one, the first within `wait` after it.
 
     `outcome` is 'found', 'waited' or 'missed'. If changes are known only up
     to seq `through` (exclusive), it is NULL for purchases that a later change may still decide.
+
+    Only purchases without a profile when sent are looked up a second time. `store(rows, name)`
+    can keep what each of the two lookups gives, as the result reads the first one twice.
     """
-    sent = enrich_asof(purchases, changes, "key", "left", keyed=True, **kw).select(
-        *purchases.columns, F.col("profile").alias("_sent"), F.col("profile_seq").alias("_sent_seq"))
-    both = enrich_afterwards(sent, changes, "left", **kw)
+    sent = store(enrich_asof(purchases, changes, "key", "left", keyed=True, **kw)
+                 .select(*purchases.columns, "profile", "profile_seq"), "sent")
+    found = sent.where(F.col("profile_seq").isNotNull()).withColumn("outcome", F.lit("found"))
+    without = sent.where(F.col("profile_seq").isNull()).select(purchases.columns)
+    later = store(enrich_afterwards(without, changes, "left", **kw), "later")
     known = (lambda seq: F.lit(True)) if through is None else (lambda seq: seq < through)
     in_time = (F.col("profile_seq") - F.col("seq") <= wait) & known(F.col("profile_seq"))
-    outcome = (F.when(F.col("_sent_seq").isNotNull(), "found").when(in_time, "waited")
-               .when(known(F.col("seq") + wait), "missed"))
-    found, waited = F.col("outcome") == "found", F.col("outcome") == "waited"
-    return both.withColumn("outcome", outcome).select(
-        *purchases.columns, "outcome", *[F.when(found, F.col(a)).when(waited, F.col(b)).alias(b)
-                                         for a, b in (("_sent", "profile"), ("_sent_seq", "profile_seq"))])
+    later = later.withColumn("outcome", F.when(in_time, "waited").when(known(F.col("seq") + wait), "missed"))
+    waited = [F.when(F.col("outcome") == "waited", F.col(c)).alias(c) for c in ("profile", "profile_seq")]
+    return (found.select(*purchases.columns, "outcome", "profile", "profile_seq")
+            .unionByName(later.select(*purchases.columns, "outcome", *waited)))
 
 
 def key_first_changes(changes: DataFrame) -> DataFrame:

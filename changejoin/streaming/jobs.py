@@ -345,17 +345,20 @@ class WaitingEnrichment(SendTimeEnrichment):
         super().__init__(*args, **kw)
         self.wait = wait
 
-    def _judged(self, purchases: DataFrame, through: int | None) -> DataFrame:
+    def _judged(self, purchases: DataFrame, through: int | None, path: str) -> DataFrame:
+        """Purchases with their outcome; lookups are stored under the name of the folder they are written to."""
         known, cut = self._scan(purchases)
-        return enrich_waiting(purchases, known, self.wait, through, **cut)
+        store = lambda rows, name: write_and_read(self.spark, rows, f"{self.state_dir}/{name}/{path.rsplit('/', 1)[-1]}")
+        return enrich_waiting(purchases, known, self.wait, through, store, **cut)
 
     def _write(self, purchases: DataFrame, path: str) -> None:
-        write_table(self._judged(purchases, None), path)
+        write_table(self._judged(purchases, None, path), path)
 
     def _release(self, waiting: DataFrame, through: int | None, batch_id: int) -> None:
         held, passed = batch_path(f"{self.state_dir}/held", batch_id), F.col("seq") < through
-        judged = write_and_read(self.spark, self._judged(waiting.where(passed), through), batch_path(f"{self.state_dir}/judged", batch_id))
-        write_table(judged.where("outcome IS NOT NULL"), batch_path(self.out_dir, batch_id))
+        path = batch_path(self.out_dir, batch_id)
+        judged = self._judged(waiting.where(passed), through, path)
+        write_table(judged.where("outcome IS NOT NULL"), path)
         write_table(judged.where("outcome IS NULL").select(LOG_COLS)
                     .unionByName(waiting.where(F.coalesce(~passed, F.lit(True))).select(LOG_COLS)), held)
 

@@ -15,6 +15,7 @@ from changejoin.plans.changelog_jobs import LIVE_USER_TABLE_SQL
 from changejoin.plans.delivery_jobs import DROP_REDELIVERED_SQL
 from changejoin.plans.wire_jobs import land_wire_records
 from changejoin.operators import changelog as cl
+from changejoin.operators.enrich import enrich_waiting
 from changejoin.sources import logs
 from changejoin.streaming import jobs as S
 from tests.compare import assert_same, rows_of_spark, rows_of_sql
@@ -162,6 +163,21 @@ def test_both_logs_are_stored_apart_and_scanned_whole(spark, tmp_path, monkeypat
     assert {"side=0", "side=1"} <= set(os.listdir(f"{tmp_path}/work/state/delivered/b={0:012d}"))
 
 
+def test_only_purchases_without_a_profile_are_looked_up_again(spark):
+    log = lambda rows: spark.createDataFrame([(i, s, None, 0, s, k, v) for i, s, k, v in rows], logs.LOG_SCHEMA)
+    changes = log([(1, 10, "a", "old"), (2, 30, "a", None), (3, 35, "b", ""), (4, 60, "a", "new"), (5, 20, "c", None)])
+    purchases = log([(1, 10, "a", "x"), (2, 29, "a", "x"), (3, 31, "a", "x"), (4, 55, "a", "x"), (5, 30, "b", "x"),
+                     (6, 40, "b", "x"), (7, 25, "c", "x"), (8, 1, "d", "x"), (9, 95, "d", "x")])
+    stored = {}
+    keep = lambda rows, name: stored.setdefault(name, rows)
+    known = enrich_waiting(purchases, changes, 10, 100, keep)
+    assert {r.rec_id: (r.outcome, r.profile, r.profile_seq) for r in known.collect()} == {
+        1: ("found", "old", 10), 2: ("found", "old", 10), 3: ("missed", None, None), 4: ("waited", "new", 60), 5: ("waited", "", 35),
+        6: ("found", "", 35), 7: ("missed", None, None), 8: ("missed", None, None), 9: (None, None, None)}
+    assert stored["sent"].count() == 9 and {r.rec_id for r in stored["later"].collect()} == {3, 4, 5, 7, 8, 9}
+    assert enrich_waiting(purchases.limit(0), changes, 10).count() == 0
+
+
 def test_early_purchase_sees_the_version_of_its_time(spark, tmp_path):
     """Changes at 10 and 30 come first, the purchase sent between them later."""
     def put(name, step, rows):
