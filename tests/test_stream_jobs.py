@@ -178,6 +178,18 @@ def test_only_purchases_without_a_profile_are_looked_up_again(spark):
     assert enrich_waiting(purchases.limit(0), changes, 10).count() == 0
 
 
+@pytest.mark.parametrize("job,sql", [
+    (J.enrich_ordered_stream_inner, J.ENRICH_ORDERED_STREAM_INNER_SQL),
+    (J.enrich_wait_for_profile_stream, J.ENRICH_WAIT_FOR_PROFILE_STREAM_SQL)])
+def test_send_time_streams_cut_heavy_keys(spark, odd, monkeypatch, job, sql):
+    """With buckets of a few rows, some keys are heavy and others stay whole."""
+    found, heavy, plan = [], S.heavy_keys, S.bucket_plan
+    monkeypatch.setattr(S, "heavy_keys", lambda df, key: found.append(heavy(df, key, 5)) or found[-1])
+    monkeypatch.setattr(S, "bucket_plan", lambda df, t: plan(df, t, 5))
+    assert_same(job(spark, odd), odd, sql)
+    assert any(not keys.isEmpty() for keys in found)
+
+
 def test_early_purchase_sees_the_version_of_its_time(spark, tmp_path):
     """Changes at 10 and 30 come first, the purchase sent between them later."""
     def put(name, step, rows):
